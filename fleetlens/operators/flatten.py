@@ -26,6 +26,12 @@ def explode_pings(envelopes: DataFrame, extra_fields=()) -> DataFrame:
     UTC timestamps (null when invalid).  ``reason`` is null for a valid ping,
     else the first failing check of :data:`REASONS`.
     """
+    present = set(envelopes.schema["items"].dataType.elementType.fieldNames())
+
+    def field(name: str):
+        # Jobs may read a narrower ping struct; absent text fields read as null.
+        return F.col(f"p.{name}") if name in present else F.lit(None).cast("string")
+
     exploded = envelopes.select(
         "dump_key",
         "envelope_id",
@@ -41,8 +47,8 @@ def explode_pings(envelopes: DataFrame, extra_fields=()) -> DataFrame:
         F.col("p.taxi").alias("taxi"),
         F.col("p.timestampUTC").alias("timestampUTC_text"),
         parse_clock("p.timestampUTC").alias("timestampUTC"),
-        F.col("p.status").alias("status"),
-        F.col("p.operator").alias("operator"),
+        field("status").alias("status"),
+        field("operator").alias("operator"),
         *[F.col(f"p.{f}").alias(f) for f in extra_fields],
     )
     reason = (
