@@ -123,6 +123,8 @@ def next_state(sequenced: DataFrame, previous_state: DataFrame | None, carry_sta
     on a batch's last ping is not stored); ``"raw"`` stores the reported one.
     Other state rows stay unchanged.  A null operator matches only null.
     """
+    from fleetlens.operators.upsert import latest_per_key, upsert
+
     if carry_status not in ("held", "raw"):
         raise ValueError("carry_status must be 'held' or 'raw'")
     status_col = "held_status" if carry_status == "held" else "status"
@@ -133,10 +135,9 @@ def next_state(sequenced: DataFrame, previous_state: DataFrame | None, carry_sta
     )
     if previous_state is None:
         return last.select("taxi", "operator", "timestampUTC", "status")
-    prev = previous_state.select("taxi", "operator", "timestampUTC", "status")
-    kept_prev = prev.join(
-        last.select("taxi", "operator"),
-        on=(prev["taxi"] == last["taxi"]) & prev["operator"].eqNullSafe(last["operator"]),
-        how="left_anti",
+    prev = latest_per_key(
+        previous_state.select("taxi", "operator", "timestampUTC", "status"),
+        ["taxi", "operator"],
+        F.struct("timestampUTC", "status"),
     )
-    return kept_prev.unionByName(last.select("taxi", "operator", "timestampUTC", "status"))
+    return upsert(prev, last, ["taxi", "operator"], ["timestampUTC", "status"])

@@ -90,7 +90,7 @@ def rollup_select(grain: str = "minute", time_col: str = "minute") -> str:
     return f"""
 SELECT taxi, date_trunc('{grain}', receivedAt) AS {time_col}, held_status AS status, operator,
        count(*) AS ping_count, min(gap_us) AS gap_min_us, max(gap_us) AS gap_max_us,
-       CAST(sum(gap_us) AS BIGINT) AS gap_sum_us, arg_min(gap_us, seq_no) AS gap_first_us
+       CAST(sum(gap_us) AS BIGINT) AS gap_sum_us, arg_min_null(gap_us, seq_no) AS gap_first_us
 FROM seq
 WHERE NOT is_state AND held_status IS NOT NULL AND operator IS NOT NULL
 GROUP BY ALL"""

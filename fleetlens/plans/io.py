@@ -16,3 +16,20 @@ def stored(spark: SparkSession, df: DataFrame, path: str, partition_by=None) ->
     """Write ``df`` as a Parquet table at ``path`` and return the stored table."""
     write_parquet(df, path, partition_by=partition_by)
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a table write at ``path`` committed (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def slot_name(dump_key: str) -> str:
+    """Colon-free name of a dump key for paths: ``2026-03-02T07-10-00.000Z``."""
+    return dump_key.replace(":", "-")
