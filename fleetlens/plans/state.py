@@ -61,6 +61,54 @@ def rollup_dump(
     return facts, next_state(seq, state, carry_status), seq
 
 
+def committed_slots(spark: SparkSession, work_dir: str) -> list[str]:
+    """Slots (colon-free dump keys) whose state version has committed, ascending."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{work_dir}/state")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    slots = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("after=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            slots.append(name[len("after="):])
+    return sorted(slots)
+
+
+def entering_state(spark: SparkSession, work_dir: str, dump_key: str, initial_state: DataFrame) -> DataFrame:
+    """The newest committed state version older than ``dump_key``, else the initial state."""
+    older = [s for s in committed_slots(spark, work_dir) if s < slot_name(dump_key)]
+    if not older:
+        return initial_state
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{work_dir}/state/after={older[-1]}")
+
+
+def process_dump(
+    spark: SparkSession,
+    envelopes: DataFrame,
+    initial_state: DataFrame,
+    work_dir: str,
+    dump_key: str,
+    carry_status: str = "held",
+    with_facts: bool = True,
+) -> None:
+    """One idempotent step: facts of ``dump_key`` into its slot partition, then its state version."""
+    state = entering_state(spark, work_dir, dump_key, initial_state)
+    facts, new_state, seq = rollup_dump(envelopes, state, dump_key, carry_status)
+    seq.persist(StorageLevel.MEMORY_AND_DISK)
+    if with_facts:
+        (
+            facts.withColumn("slot", F.lit(slot_name(dump_key)))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("slot")
+            .parquet(f"{work_dir}/facts")
+        )
+    new_state.select(*STATE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(state_version_path(work_dir, dump_key))
+    seq.unpersist()
+
+
 def run_incremental(
     spark: SparkSession,
     envelopes: DataFrame,
@@ -73,36 +121,19 @@ def run_incremental(
 ) -> list[str]:
     """Fold the dumps up to ``last`` in order, writing facts from ``first`` on.
 
-    Returns the dump keys whose facts this run wrote.  Dumps before ``first``
-    only advance the state.  Finished dumps are skipped unless listed in
-    ``rerun``.
+    Returns the dump keys this run processed.  Dumps before ``first`` only
+    advance the state.  Finished dumps are skipped unless listed in ``rerun``.
     """
     use_utc(spark)
     keys = [k for k in dump_keys(envelopes) if last is None or k <= last]
-    written: list[str] = []
-    state_path = None
+    done = set(committed_slots(spark, work_dir))
+    processed: list[str] = []
     for key in keys:
-        version = state_version_path(work_dir, key)
-        with_facts = first is None or key >= first
-        if committed(spark, version) and key not in rerun:
-            state_path = version
+        if slot_name(key) in done and key not in rerun:
             continue
-        state = spark.read.schema(STATE_SCHEMA).parquet(state_path) if state_path else initial_state
-        facts, new_state, seq = rollup_dump(envelopes, state, key, carry_status)
-        seq.persist(StorageLevel.MEMORY_AND_DISK)
-        if with_facts:
-            (
-                facts.withColumn("slot", F.lit(slot_name(key)))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("slot")
-                .parquet(f"{work_dir}/facts")
-            )
-            written.append(key)
-        new_state.select(*STATE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(version)
-        seq.unpersist()
-        state_path = version
-    return written
+        process_dump(spark, envelopes, initial_state, work_dir, key, carry_status, first is None or key >= first)
+        processed.append(key)
+    return processed
 
 
 def _fold(spark: SparkSession, folder: str, work_dir: str | None, job: str, carry_status="held", **kw) -> str:
