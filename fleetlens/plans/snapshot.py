@@ -12,8 +12,16 @@ from fleetlens.sources.tables import read_envelopes
 
 LAST_SEEN_SNAPSHOT_SQL = f"WITH {ALL_PINGS_CTE}" + """,
 d AS (SELECT taxi, timestampUTC, status, min((dump_key, envelope_id, item_pos)) AS pos FROM pings GROUP BY ALL),
-r AS (SELECT *, row_number() OVER (PARTITION BY taxi ORDER BY timestampUTC DESC, pos ASC) AS rn FROM d)
-SELECT taxi, timestampUTC, status FROM r WHERE rn = 1"""
+r AS (SELECT *, row_number() OVER (PARTITION BY taxi ORDER BY timestampUTC DESC, pos ASC) AS rn FROM d),
+w AS (SELECT taxi, timestampUTC, status,
+             strftime(timestampUTC, '%Y-%m-%dT%H:%M:%S')
+             || CASE WHEN epoch_us(timestampUTC) % 1000000 = 0 THEN ''
+                     ELSE '.' || rtrim(lpad(CAST(epoch_us(timestampUTC) % 1000000 AS VARCHAR), 6, '0'), '0') END
+             || 'Z' AS ts_text
+      FROM r WHERE rn = 1)
+SELECT taxi, timestampUTC, status,
+       '{"taxi":' || to_json(taxi) || ',"timestampUTC":' || to_json(ts_text) || ',"status":' || coalesce(to_json(status), 'null') || '}' AS json
+FROM w"""
 
 
 def last_seen_snapshot(spark: SparkSession, folder: str, snapshot_table: str | None = None) -> DataFrame:

@@ -46,3 +46,11 @@ CASES = [
 def test_job_matches_reference_sql(spark, sf01, name, job, sql):
     df = job(spark, sf01)
     assert_same_rows(rows_of(df), duck_rows(sf01, sql), df.columns)
+
+
+def test_last_seen_snapshot_matches_reference_sql(spark, sf01):
+    from fleetlens.plans import snapshot
+
+    df = snapshot.last_seen_snapshot(spark, sf01)
+    assert df.columns == ["taxi", "timestampUTC", "status", "json"]
+    assert_same_rows(rows_of(df), duck_rows(sf01, snapshot.LAST_SEEN_SNAPSHOT_SQL), df.columns)
