@@ -32,10 +32,12 @@ def explode_pings(envelopes: DataFrame, extra_fields=()) -> DataFrame:
         # Jobs may read a narrower ping struct; absent text fields read as null.
         return F.col(f"p.{name}") if name in present else F.lit(None).cast("string")
 
+    # The receive time is parsed once per envelope, before the unnest.
     exploded = envelopes.select(
         "dump_key",
         "envelope_id",
         F.col("receivedAt").alias("receivedAt_text"),
+        parse_clock("receivedAt").alias("receivedAt"),
         F.posexplode("items").alias("item_pos", "p"),
     )
     pings = exploded.select(
@@ -43,7 +45,7 @@ def explode_pings(envelopes: DataFrame, extra_fields=()) -> DataFrame:
         "envelope_id",
         F.col("item_pos").cast("int").alias("item_pos"),
         "receivedAt_text",
-        parse_clock("receivedAt_text").alias("receivedAt"),
+        "receivedAt",
         F.col("p.taxi").alias("taxi"),
         F.col("p.timestampUTC").alias("timestampUTC_text"),
         parse_clock("p.timestampUTC").alias("timestampUTC"),
@@ -68,7 +70,7 @@ def kept_pings(envelopes: DataFrame, extra_fields=()) -> DataFrame:
     """
     return (
         explode_pings(envelopes, extra_fields)
-        .where(F.col("reason").isNull())
+        .where(F.col("taxi").isNotNull() & F.col("timestampUTC").isNotNull() & F.col("receivedAt").isNotNull())
         .select(
             "dump_key", "envelope_id", "item_pos", "receivedAt", "taxi",
             "timestampUTC", "status", "operator", *extra_fields,
