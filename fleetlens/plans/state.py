@@ -19,6 +19,7 @@ within a step all work is partitioned.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -30,7 +31,7 @@ from fleetlens.operators.rollup import ROLLUP_COLUMNS, activity_rollup as rollup
 from fleetlens.operators.sequence import next_state, sequence_pings
 from fleetlens.operators.upsert import latest_per_key, upsert
 from fleetlens.plans.common_sql import ALL_PINGS_CTE, sequence_cte
-from fleetlens.plans.io import committed, slot_name, stored
+from fleetlens.plans.io import slot_name, stored
 from fleetlens.schemas import STATE_SCHEMA
 from fleetlens.session import run_dir, use_utc
 from fleetlens.sources.tables import read_envelopes, read_state
@@ -49,14 +50,16 @@ def state_version_path(work_dir: str, dump_key: str) -> str:
 
 
 def rollup_dump(
-    envelopes: DataFrame,
+    pings: DataFrame,
     state: DataFrame | None,
     dump_key: str,
     carry_status: str = "held",
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """One step: (facts, next state, sequenced rows) for ``dump_key`` seeded with ``state``."""
-    pings = kept_pings(envelopes.where(F.col("dump_key") == F.lit(dump_key)))
-    seq = sequence_pings(pings, state)
+    """One step: (facts, next state, sequenced rows) for ``dump_key`` seeded with ``state``.
+
+    ``pings`` are valid pings (any dumps); only those of ``dump_key`` are used.
+    """
+    seq = sequence_pings(pings.where(F.col("dump_key") == F.lit(dump_key)), state)
     facts = rollup_of(seq).select(F.lit(dump_key).alias("dump_key"), *ROLLUP_COLUMNS)
     return facts, next_state(seq, state, carry_status), seq
 
@@ -84,9 +87,33 @@ def entering_state(spark: SparkSession, work_dir: str, dump_key: str, initial_st
     return spark.read.schema(STATE_SCHEMA).parquet(f"{work_dir}/state/after={older[-1]}")
 
 
+def stage_pings(envelopes: DataFrame, work_dir: str, keys: Sequence[str]) -> DataFrame:
+    """The valid pings of the dumps ``keys`` as a flat table partitioned by slot.
+
+    Written once per run into a fresh folder (so a rerun sees the input it is
+    given), after which each step reads only its own slot's partition instead
+    of re-reading and re-validating the envelopes.
+    """
+    path = f"{work_dir}/staged/{uuid.uuid4().hex}"
+    (
+        kept_pings(envelopes.where(F.col("dump_key").isin(list(keys))))
+        .withColumn("slot", F.regexp_replace("dump_key", ":", "-"))
+        .write.partitionBy("slot")
+        .parquet(path)
+    )
+    return envelopes.sparkSession.read.parquet(path)
+
+
+def pings_of_slot(pings: DataFrame, dump_key: str) -> DataFrame:
+    """Pings of one dump, pruned to its slot partition when ``pings`` is staged."""
+    if "slot" in pings.columns:
+        pings = pings.where(F.col("slot") == F.lit(slot_name(dump_key)))
+    return pings.where(F.col("dump_key") == F.lit(dump_key))
+
+
 def process_dump(
     spark: SparkSession,
-    envelopes: DataFrame,
+    pings: DataFrame,
     initial_state: DataFrame,
     work_dir: str,
     dump_key: str,
@@ -95,7 +122,7 @@ def process_dump(
 ) -> None:
     """One idempotent step: facts of ``dump_key`` into its slot partition, then its state version."""
     state = entering_state(spark, work_dir, dump_key, initial_state)
-    facts, new_state, seq = rollup_dump(envelopes, state, dump_key, carry_status)
+    facts, new_state, seq = rollup_dump(pings_of_slot(pings, dump_key), state, dump_key, carry_status)
     seq.persist(StorageLevel.MEMORY_AND_DISK)
     if with_facts:
         (
@@ -128,10 +155,10 @@ def run_incremental(
     keys = [k for k in dump_keys(envelopes) if last is None or k <= last]
     done = set(committed_slots(spark, work_dir))
     processed: list[str] = []
-    for key in keys:
-        if slot_name(key) in done and key not in rerun:
-            continue
-        process_dump(spark, envelopes, initial_state, work_dir, key, carry_status, first is None or key >= first)
+    todo = [k for k in keys if slot_name(k) not in done or k in rerun]
+    pings = stage_pings(envelopes, work_dir, todo) if todo else None
+    for key in todo:
+        process_dump(spark, pings, initial_state, work_dir, key, carry_status, first is None or key >= first)
         processed.append(key)
     return processed
 

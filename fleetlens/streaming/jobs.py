@@ -53,14 +53,15 @@ def rollup_stream(
     use_utc(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        envelopes = envelopes_of_documents(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        envelopes = envelopes_of_documents(batch)
+        pings = kept_pings(envelopes).persist(StorageLevel.MEMORY_AND_DISK)
         keys = sorted(r["dump_key"] for r in envelopes.select("dump_key").distinct().collect())
         for key in keys:
             done = committed_slots(spark, work_dir)
             if done and slot_name(key) < done[-1] and slot_name(key) not in done:
                 raise ValueError(f"dump {key} arrived after later dumps; backfill from it")
-            process_dump(spark, envelopes, initial_state, work_dir, key, carry_status)
-        envelopes.unpersist()
+            process_dump(spark, pings, initial_state, work_dir, key, carry_status)
+        pings.unpersist()
 
     _run(_stream(spark, source_root, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)
 
