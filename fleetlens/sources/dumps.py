@@ -11,17 +11,32 @@ opening ``{"items":[`` line and a closing ``]}`` line, so a document is valid
 JSON and each dump is written by one task streaming its envelopes in order,
 without collecting the dump into one row.  Landed envelopes carry their
 ``envelope_id`` as an extra field; documents from the feed have none, and the
-reader then numbers envelopes by their position in the document.
+whole-document reader then numbers envelopes by their position in it.
+
+Two readers:
+
+* :func:`read_landed_dumps` reads documents in the landed layout line by
+  line.  Text files split at line boundaries, so a large dump is read by many
+  tasks and no row ever holds more than one envelope.  Streams use the same
+  layout (:func:`landed_line_reader`, :func:`envelopes_of_lines`).
+* :func:`read_dump_documents` parses any dump document as a whole (one row per
+  document), for documents in the feed's own formatting.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from fleetlens.schemas import PING_CORE_FIELDS, PING_EXTRA_FIELDS, dump_document_schema
 
 ALL_PING_FIELDS = (*PING_CORE_FIELDS, *PING_EXTRA_FIELDS)
 
+# The first and last line of a landed document; every other line is one
+# envelope, preceded by a comma from the second envelope on.
+OPEN_LINE = '{"items":['
+CLOSE_LINE = "]}"
+
 
 def file_key(dump_key) -> F.Column:
     """Colon-free file key of a dump key column."""
@@ -117,3 +132,64 @@ def read_dump_documents(
         good = docs.where(F.col("_corrupt_record").isNull())
         return envelopes_of_documents(good), bad
     return envelopes_of_documents(docs), None
+
+
+def landed_line_reader(spark: SparkSession, streaming: bool = False):
+    """A (stream) reader of landed documents as lines: ``value`` and ``file_key``."""
+    reader = spark.readStream if streaming else spark.read
+    return reader.format("text").schema("value string, file_key string")
+
+
+def envelopes_of_lines(
+    lines: DataFrame, fields=PING_CORE_FIELDS, on_malformed: str = "fail"
+) -> tuple[DataFrame, DataFrame | None]:
+    """Envelope rows of landed document lines, and the malformed lines if quarantined.
+
+    A line that is not an envelope in the landed layout (bad JSON, or no
+    ``envelope_id``) stops the read with ``on_malformed="fail"``.  With
+    ``"quarantine"`` it is returned as a (file_key, line) row and every
+    envelope of its document is left out, so a document is read whole or not
+    at all.
+    """
+    envelope = dump_document_schema(fields)["items"].dataType.elementType
+    # The opening, closing and blank lines parse as null rather than being
+    # filtered out first: the optimizer may evaluate the parse before a filter.
+    is_envelope = ~F.col("value").isin(OPEN_LINE, CLOSE_LINE) & (F.trim("value") != "")
+    body = F.when(is_envelope, F.regexp_replace("value", "^,", ""))
+    lines = lines.where(is_envelope)
+    if on_malformed == "fail":
+        e = F.from_json(body, envelope, {"mode": "FAILFAST"})
+        parsed = lines.select("file_key", "value", e.alias("e")).select(
+            "file_key",
+            F.when(
+                F.col("e").isNotNull() & F.col("e.envelope_id").isNull(),
+                F.raise_error(F.concat(F.lit("landed envelope without envelope_id in "), F.col("file_key"))),
+            ).otherwise(F.col("e")).alias("e"),
+        )
+        return _envelope_rows(parsed), None
+    if on_malformed != "quarantine":
+        raise ValueError("on_malformed must be 'fail' or 'quarantine'")
+    with_corrupt = envelope.add("_corrupt_record", T.StringType())
+    e = F.from_json(body, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    # Read once for both the malformed lines and the documents kept.
+    parsed = lines.select("file_key", "value", e.alias("e")).persist(StorageLevel.MEMORY_AND_DISK)
+    is_bad = F.col("e").isNotNull() & (F.col("e._corrupt_record").isNotNull() | F.col("e.envelope_id").isNull())
+    bad = parsed.where(is_bad).select("file_key", F.col("value").alias("_corrupt_record"))
+    good = parsed.join(bad.select("file_key").distinct(), "file_key", "left_anti")
+    return _envelope_rows(good), bad
+
+
+def _envelope_rows(parsed: DataFrame) -> DataFrame:
+    return parsed.select(
+        F.col("e.envelope_id").alias("envelope_id"),
+        dump_key_of("file_key").alias("dump_key"),
+        F.col("e.receivedAt").alias("receivedAt"),
+        F.col("e.items").alias("items"),
+    )
+
+
+def read_landed_dumps(
+    spark: SparkSession, root: str, fields=PING_CORE_FIELDS, on_malformed: str = "fail"
+) -> tuple[DataFrame, DataFrame | None]:
+    """Envelope rows of the documents landed under ``root``, read line by line."""
+    return envelopes_of_lines(landed_line_reader(spark).load(root), fields, on_malformed)

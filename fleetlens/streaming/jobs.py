@@ -10,7 +10,7 @@ from fleetlens.operators.snapshot import last_seen_with_order
 from fleetlens.plans.io import committed, slot_name
 from fleetlens.plans.state import committed_slots, process_dump
 from fleetlens.session import use_utc
-from fleetlens.sources.dumps import document_reader, envelopes_of_documents
+from fleetlens.sources.dumps import dump_key_of, envelopes_of_lines, landed_line_reader
 
 FLAT_COLUMNS = (
     "dump_key", "envelope_id", "item_pos", "receivedAt", "taxi", "timestampUTC", "status", "operator",
@@ -18,11 +18,12 @@ FLAT_COLUMNS = (
 
 
 def _stream(spark: SparkSession, source_root: str, max_files_per_trigger: int) -> DataFrame:
-    return (
-        document_reader(spark, streaming=True)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .json(source_root)
-    )
+    """Lines of the documents landed under ``source_root``, as they arrive."""
+    return landed_line_reader(spark, streaming=True).option("maxFilesPerTrigger", max_files_per_trigger).load(source_root)
+
+
+def _envelopes(lines: DataFrame) -> DataFrame:
+    return envelopes_of_lines(lines)[0]
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -53,9 +54,9 @@ def rollup_stream(
     use_utc(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        envelopes = envelopes_of_documents(batch)
-        pings = kept_pings(envelopes).persist(StorageLevel.MEMORY_AND_DISK)
-        keys = sorted(r["dump_key"] for r in envelopes.select("dump_key").distinct().collect())
+        pings = kept_pings(_envelopes(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        # Every dump of the batch is a step, even one without valid pings.
+        keys = sorted(r["dump_key"] for r in batch.select(dump_key_of("file_key").alias("dump_key")).distinct().collect())
         for key in keys:
             done = committed_slots(spark, work_dir)
             if done and slot_name(key) < done[-1] and slot_name(key) not in done:
@@ -77,7 +78,7 @@ def last_seen_stream(spark: SparkSession, source_root: str, table_root: str, che
     use_utc(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        candidates = last_seen_with_order(kept_pings(envelopes_of_documents(batch)))
+        candidates = last_seen_with_order(kept_pings(_envelopes(batch)))
         prev = _latest_version(spark, table_root, below=batch_id)
         merged = candidates if prev is None else last_seen_with_order(
             spark.read.parquet(prev).unionByName(candidates)
@@ -116,7 +117,7 @@ def enriched_ping_stream(spark: SparkSession, source_root: str, registry: DataFr
     micro-batch through its metadata log, so a restart never duplicates rows.
     """
     use_utc(spark)
-    pings = kept_pings(envelopes_of_documents(_stream(spark, source_root, 1)))
+    pings = kept_pings(_envelopes(_stream(spark, source_root, 1)))
     enriched = pings.join(registry.select("taxi", "vdm_vignette", "special_need_vehicle"), "taxi", "inner").select(
         "envelope_id", "item_pos", "taxi", "timestampUTC", "status", "vdm_vignette", "special_need_vehicle"
     )
@@ -133,7 +134,7 @@ def flatten_stream(spark: SparkSession, source_root: str, table: str, quarantine
     use_utc(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = explode_pings(envelopes_of_documents(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = explode_pings(_envelopes(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         good = rows.where(F.col("reason").isNull()).select(*FLAT_COLUMNS)
         bad = rows.where(F.col("reason").isNotNull()).select(
             "envelope_id", "item_pos", "reason", "taxi", "timestampUTC_text", "receivedAt_text"
