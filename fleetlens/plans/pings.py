@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from fleetlens.functions.clocks import parse_day_first, seconds_between
 from fleetlens.operators.flatten import kept_pings, quarantined_pings
@@ -282,6 +282,25 @@ def operator_minute_activity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+OPERATOR_SHARE_BY_MINUTE_SQL = PINGS + """,
+c AS (SELECT date_trunc('minute', receivedAt) AS minute, operator, count(*) AS pings FROM pings GROUP BY ALL)
+SELECT minute, operator, pings, pings / sum(pings) OVER (PARTITION BY minute) AS share FROM c"""
+
+
+def operator_share_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Per receive minute and operator (null a group): pings and their share of the minute.
+
+    A dispatch platform whose share drops towards zero has gone quiet.  The
+    share is taken over the aggregated rows (one per minute and operator), so
+    the window partitions by minute hold a handful of rows each.
+    """
+    counts = _pings(spark, folder).groupBy(F.date_trunc("minute", "receivedAt").alias("minute"), "operator").agg(
+        F.count(F.lit(1)).alias("pings")
+    )
+    total = F.sum("pings").over(Window.partitionBy("minute"))
+    return counts.select("minute", "operator", "pings", (F.col("pings") / total).alias("share"))
+
+
 def approx_active_taxis(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct taxis per receive minute (HyperLogLog++, relative sd ``rsd``)."""
     return _pings(spark, folder).groupBy(F.date_trunc("minute", "receivedAt").alias("minute")).agg(

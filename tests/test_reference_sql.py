@@ -26,6 +26,7 @@ CASES = [
     ("taxi_time_range", pings.taxi_time_range, pings.TAXI_TIME_RANGE_SQL),
     ("clock_skew_by_operator", pings.clock_skew_by_operator, pings.CLOCK_SKEW_BY_OPERATOR_SQL),
     ("operator_minute_activity", pings.operator_minute_activity, pings.OPERATOR_MINUTE_ACTIVITY_SQL),
+    ("operator_share_by_minute", pings.operator_share_by_minute, pings.OPERATOR_SHARE_BY_MINUTE_SQL),
     ("dense_minute_activity", pings.dense_minute_activity, pings.DENSE_MINUTE_ACTIVITY_SQL),
     ("signal_grid", pings.signal_grid, pings.SIGNAL_GRID_SQL),
     ("slot_volume", feed_health.slot_volume, feed_health.SLOT_VOLUME_SQL),
