@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from fleetlens.functions.clocks import parse_day_first, seconds_between
 from fleetlens.operators.flatten import kept_pings, quarantined_pings
+from fleetlens.operators.grid import span_grid
 from fleetlens.operators.ordered import ordered_scan, second_bucket
 from fleetlens.operators.sequence import batch_rows, first_received, sequence_pings
 from fleetlens.plans.common_sql import ALL_PINGS_CTE, ARRIVAL_ORDER, sequence_cte
@@ -321,9 +322,8 @@ def dense_minute_activity(spark: SparkSession, folder: str) -> DataFrame:
     counts = _pings(spark, folder).groupBy("taxi", F.date_trunc("minute", "receivedAt").alias("minute")).agg(
         F.count(F.lit(1)).alias("pings")
     )
-    grid = counts.groupBy("taxi").agg(F.min("minute").alias("a"), F.max("minute").alias("b")).select(
-        "taxi", F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 MINUTE"))).alias("minute")
-    )
+    spans = counts.groupBy("taxi").agg(F.min("minute").alias("a"), F.max("minute").alias("b"))
+    grid = span_grid(spans, ["taxi"], "a", "b", "minute", step="minute", chunk="day")
     return grid.join(counts, ["taxi", "minute"], "left").select(
         "taxi", "minute", F.coalesce("pings", F.lit(0)).cast("long").alias("pings")
     )
@@ -350,9 +350,8 @@ def signal_grid(spark: SparkSession, folder: str, csv_dir: str | None = None) ->
         .select("taxi", F.date_trunc("second", "timestampUTC").alias("second"))
         .distinct()
     )
-    grid = seconds.groupBy("taxi").agg(F.min("second").alias("a"), F.max("second").alias("b")).select(
-        "taxi", F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 SECOND"))).alias("second")
-    )
+    spans = seconds.groupBy("taxi").agg(F.min("second").alias("a"), F.max("second").alias("b"))
+    grid = span_grid(spans, ["taxi"], "a", "b", "second", step="second", chunk="hour")
     result = grid.join(seconds.withColumn("signal", F.lit(1)), ["taxi", "second"], "left").select(
         "taxi", "second", F.col("signal").cast("int").alias("signal")
     )
