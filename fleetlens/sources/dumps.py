@@ -76,8 +76,11 @@ def land_dumps(envelopes: DataFrame, root: str) -> None:
         F.when(F.col("part") == 0, F.lit('{"items":[')).otherwise(F.lit("]}")).alias("value"),
     )
     doc = lines.unionByName(edges).withColumn("file_key", file_key("dump_key"))
+    # One file per dump needs one writer per dump; as many partitions as
+    # dumps keeps the number of dumps any one writer gets small.
+    dumps = max(first.count(), 1)
     (
-        doc.repartition("file_key")
+        doc.repartition(dumps, "file_key")
         .sortWithinPartitions("file_key", "part", "envelope_id")
         .select("file_key", "value")
         .write.mode("overwrite")
