@@ -21,10 +21,10 @@ FLAT_COLUMNS = (
 PINGS = f"WITH {ALL_PINGS_CTE}"
 
 
-def _pings(spark: SparkSession, folder: str, extra_fields=()) -> DataFrame:
+def _pings(spark: SparkSession, folder: str, extra_fields=(), fields=("taxi", "timestampUTC", "status", "operator")) -> DataFrame:
+    """Valid pings, reading only ``fields`` (others are null) plus ``extra_fields`` from the scan."""
     use_utc(spark)
-    fields = ("taxi", "timestampUTC", "status", "operator", *extra_fields)
-    return kept_pings(read_envelopes(spark, folder, fields), extra_fields)
+    return kept_pings(read_envelopes(spark, folder, (*fields, *extra_fields)), extra_fields)
 
 
 FLATTEN_PINGS_SQL = PINGS + """
@@ -166,7 +166,7 @@ FROM p WHERE from_ts IS NOT NULL AND epoch_us(to_ts) - epoch_us(from_ts) > 30000
 
 def offline_gaps(spark: SparkSession, folder: str, threshold_s: float = 300.0) -> DataFrame:
     """Consecutive distinct device times of a taxi more than ``threshold_s`` seconds apart."""
-    times = _pings(spark, folder).select("taxi", "timestampUTC").distinct()
+    times = _pings(spark, folder, fields=("taxi", "timestampUTC")).select("taxi", "timestampUTC").distinct()
     scanned = _device_scan(times, [F.col("timestampUTC")], previous={"from_ts": "timestampUTC"})
     gap_us = F.unix_micros("timestampUTC") - F.unix_micros("from_ts")
     return scanned.where(F.col("from_ts").isNotNull() & (gap_us > F.lit(int(threshold_s * 1_000_000)))).select(
@@ -253,7 +253,7 @@ FROM s GROUP BY operator"""
 
 def clock_skew_by_operator(spark: SparkSession, folder: str) -> DataFrame:
     """Receive time minus device time per operator (null a group): count, min, max, mean seconds."""
-    return _pings(spark, folder).withColumn("skew", _skew_s()).groupBy("operator").agg(
+    return _pings(spark, folder, fields=("taxi", "timestampUTC", "operator")).withColumn("skew", _skew_s()).groupBy("operator").agg(
         F.count(F.lit(1)).alias("pings"),
         F.min("skew").alias("min_s"),
         F.max("skew").alias("max_s"),
@@ -265,7 +265,7 @@ def approx_clock_skew(spark: SparkSession, folder: str, accuracy: int = 10_000)
     """Per operator: pings and approximate 5th, 50th, 95th percentile of receive minus device time."""
     q = F.percentile_approx(_skew_s(), [0.05, 0.5, 0.95], accuracy)
     return (
-        _pings(spark, folder).where(F.col("operator").isNotNull())
+        _pings(spark, folder, fields=("taxi", "timestampUTC", "operator")).where(F.col("operator").isNotNull())
         .groupBy("operator").agg(F.count(F.lit(1)).alias("pings"), q.alias("q"))
         .select("operator", "pings", F.col("q")[0].alias("p05_s"), F.col("q")[1].alias("p50_s"), F.col("q")[2].alias("p95_s"))
     )
@@ -278,7 +278,7 @@ FROM pings GROUP BY ALL"""
 
 def operator_minute_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per operator (null a group) and receive minute: pings and distinct taxis."""
-    return _pings(spark, folder).groupBy("operator", F.date_trunc("minute", "receivedAt").alias("minute")).agg(
+    return _pings(spark, folder, fields=("taxi", "timestampUTC", "operator")).groupBy("operator", F.date_trunc("minute", "receivedAt").alias("minute")).agg(
         F.count(F.lit(1)).alias("pings"), F.count_distinct("taxi").alias("taxis")
     )
 
@@ -295,7 +295,9 @@ def operator_share_by_minute(spark: SparkSession, folder: str) -> DataFrame:
     share is taken over the aggregated rows (one per minute and operator), so
     the window partitions by minute hold a handful of rows each.
     """
-    counts = _pings(spark, folder).groupBy(F.date_trunc("minute", "receivedAt").alias("minute"), "operator").agg(
+    use_utc(spark)
+    pings = kept_pings(read_envelopes(spark, folder, ("taxi", "timestampUTC", "operator")))
+    counts = pings.groupBy(F.date_trunc("minute", "receivedAt").alias("minute"), "operator").agg(
         F.count(F.lit(1)).alias("pings")
     )
     total = F.sum("pings").over(Window.partitionBy("minute"))
@@ -304,7 +306,7 @@ def operator_share_by_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_taxis(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct taxis per receive minute (HyperLogLog++, relative sd ``rsd``)."""
-    return _pings(spark, folder).groupBy(F.date_trunc("minute", "receivedAt").alias("minute")).agg(
+    return _pings(spark, folder, fields=("taxi", "timestampUTC")).groupBy(F.date_trunc("minute", "receivedAt").alias("minute")).agg(
         F.approx_count_distinct("taxi", rsd).alias("taxis")
     )
 
@@ -319,7 +321,7 @@ FROM grid g LEFT JOIN c ON c.taxi = g.taxi AND c.minute = g.minute"""
 
 def dense_minute_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per taxi, every receive minute from its first to its last, with its ping count (0 if none)."""
-    counts = _pings(spark, folder).groupBy("taxi", F.date_trunc("minute", "receivedAt").alias("minute")).agg(
+    counts = _pings(spark, folder, fields=("taxi", "timestampUTC")).groupBy("taxi", F.date_trunc("minute", "receivedAt").alias("minute")).agg(
         F.count(F.lit(1)).alias("pings")
     )
     spans = counts.groupBy("taxi").agg(F.min("minute").alias("a"), F.max("minute").alias("b"))
@@ -345,7 +347,7 @@ def signal_grid(spark: SparkSession, folder: str, csv_dir: str | None = None) ->
     taxi's grid over decades.  The grid is exported as CSV with a header.
     """
     seconds = (
-        _pings(spark, folder)
+        _pings(spark, folder, fields=("taxi", "timestampUTC"))
         .where(F.unix_micros("timestampUTC") != 0)
         .select("taxi", F.date_trunc("second", "timestampUTC").alias("second"))
         .distinct()
