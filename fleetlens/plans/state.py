@@ -88,15 +88,16 @@ def entering_state(spark: SparkSession, work_dir: str, dump_key: str, initial_st
 
 
 def stage_pings(envelopes: DataFrame, work_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The valid pings of the dumps ``keys`` as a flat table partitioned by slot.
+    """The valid pings of the dumps from the first to the last of ``keys``, partitioned by slot.
 
     Written once per run into a fresh folder (so a rerun sees the input it is
     given), after which each step reads only its own slot's partition instead
-    of re-reading and re-validating the envelopes.
+    of re-reading and re-validating the envelopes.  The key range (rather than
+    a list of every key) is pushed to the scan.
     """
     path = f"{work_dir}/staged/{uuid.uuid4().hex}"
     (
-        kept_pings(envelopes.where(F.col("dump_key").isin(list(keys))))
+        kept_pings(envelopes.where(F.col("dump_key").between(min(keys), max(keys))))
         .withColumn("slot", F.regexp_replace("dump_key", ":", "-"))
         .write.partitionBy("slot")
         .parquet(path)
