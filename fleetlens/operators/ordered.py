@@ -8,15 +8,19 @@ feed.  The scan here splits each key into *buckets* that follow the order
 (for example the receive second), so the heavy work is spread over
 ``(key, bucket)`` partitions:
 
-1. a window over ``(key, bucket)`` computes each row's in-bucket predecessor,
-   running values and the bucket's own totals;
-2. the buckets' summaries (one row per key and bucket, bounded by the time
-   span rather than the ping volume) are scanned per key, giving what
-   precedes each bucket;
+1. a window over ``(key, bucket)`` computes each row's in-bucket predecessor
+   and running values;
+2. an aggregate over ``(key, bucket)`` (partial below its shuffle) gives each
+   bucket's last value, last non-null value, total and row count; these
+   summaries (one row per key and bucket, bounded by the time span rather
+   than the ping volume) are scanned per key, giving what precedes each
+   bucket;
 3. a join on ``(key, bucket)`` completes the first row of each bucket.
 
 The bucket column must be non-null and non-decreasing along the order within a
-key.  Results equal a single window over the key.
+key, and the order must be total within a key.  ``order`` lists ascending
+expressions (nulls first); to sort a column descending, negate it.  Results
+equal a single window over the key.
 """
 
 from __future__ import annotations
@@ -41,7 +45,7 @@ def ordered_scan(
 
     :param keys: columns naming one ordered sequence (e.g. ``["taxi"]``).
     :param bucket: non-null column, non-decreasing along ``order`` within a key.
-    :param order: total order of the rows of a key.
+    :param order: total order of the rows of a key, as ascending expressions.
     :param previous: ``out -> col``: value of ``col`` on the previous row (null on the first).
     :param previous_non_null: ``out -> col``: last non-null ``col`` on an earlier row.
     :param running_sums: ``out -> col``: inclusive running sum of a numeric ``col``.
@@ -53,39 +57,48 @@ def ordered_scan(
     running_sums = dict(running_sums or {})
     keys = list(keys)
     part = [*keys, bucket]
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
 
     w = Window.partitionBy(*part).orderBy(*order)
     w_before = w.rowsBetween(Window.unboundedPreceding, -1)
     w_upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_full = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     tmp: dict[str, Column] = {"__rn": F.row_number().over(w)}
     for out, src in previous.items():
         tmp[f"__ip_{out}"] = F.lag(src).over(w)
-        tmp[f"__bl_{out}"] = F.last(src).over(w_full)
     for out, src in previous_non_null.items():
         tmp[f"__in_{out}"] = F.last(src, ignorenulls=True).over(w_before)
-        tmp[f"__bn_{out}"] = F.last(src, ignorenulls=True).over(w_full)
     for out, src in running_sums.items():
         tmp[f"__is_{out}"] = F.sum(src).over(w_upto)
-        tmp[f"__bs_{out}"] = F.sum(src).over(w_full)
-    if index_col:
-        tmp["__bc"] = F.count(F.lit(1)).over(w_full)
     scanned = df.withColumns(tmp)
 
-    # One summary row per (key, bucket); scan the buckets of a key in order.
+    # One summary row per (key, bucket), aggregated from the input rows: the
+    # aggregate is partial below its shuffle, so a hot key sends one row per
+    # bucket and input partition rather than its rows.
+    position = F.struct(*order)
+    bucket_aggs: list[Column] = [F.count(F.lit(1)).alias("__bc")]
+    if previous:
+        last_row = F.struct(*[F.col(src).alias(out) for out, src in previous.items()])
+        bucket_aggs.append(F.max_by(last_row, position).alias("__bl"))
+    for out, src in previous_non_null.items():
+        bucket_aggs.append(F.max_by(F.col(src), F.when(F.col(src).isNotNull(), position)).alias(f"__bn_{out}"))
+    for out, src in running_sums.items():
+        bucket_aggs.append(F.sum(src).alias(f"__bs_{out}"))
+    buckets = df.groupBy(*part).agg(*bucket_aggs)
+
+    # Scan the buckets of a key in order.
     w2 = Window.partitionBy(*keys).orderBy(bucket)
     w2_before = w2.rowsBetween(Window.unboundedPreceding, -1)
     summary_cols: list[Column] = [F.lag(F.lit(True)).over(w2).alias("__pb_has")]
     for out in previous:
-        summary_cols.append(F.lag(f"__bl_{out}").over(w2).alias(f"__pb_{out}"))
+        summary_cols.append(F.lag(F.col("__bl")[out]).over(w2).alias(f"__pb_{out}"))
     for out in previous_non_null:
         summary_cols.append(F.last(f"__bn_{out}", ignorenulls=True).over(w2_before).alias(f"__pn_{out}"))
     for out in running_sums:
         summary_cols.append(F.coalesce(F.sum(f"__bs_{out}").over(w2_before), F.lit(0)).alias(f"__ps_{out}"))
     if index_col:
         summary_cols.append(F.coalesce(F.sum("__bc").over(w2_before), F.lit(0)).alias("__pc"))
-    summary = scanned.where(F.col("__rn") == 1).select(*part, *summary_cols)
+    summary = buckets.select(*part, *summary_cols)
     internal = [*tmp, *[name for name in summary.columns if name not in part]]
 
     joined = scanned.join(summary, on=part, how="inner")

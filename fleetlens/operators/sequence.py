@@ -40,16 +40,19 @@ _STATE_BUCKET = -(2**62)
 
 
 def arrival_order() -> list[Column]:
-    """Total order of a taxi's batch rows: state first, then pings as received."""
+    """Total order of a taxi's batch rows: state first, then pings as received.
+
+    Ascending expressions, nulls first (state rows have no receive time).
+    """
     return [
-        F.col("is_state").desc(),
-        F.col("receivedAt").asc(),
-        F.col("dump_key").asc(),
-        F.col("envelope_id").asc(),
-        F.col("item_pos").asc(),
-        F.col("timestampUTC").asc(),
-        F.col("operator").asc(),
-        F.col("status").asc(),
+        ~F.col("is_state"),
+        F.col("receivedAt"),
+        F.col("dump_key"),
+        F.col("envelope_id"),
+        F.col("item_pos"),
+        F.col("timestampUTC"),
+        F.col("operator"),
+        F.col("status"),
     ]
 
 

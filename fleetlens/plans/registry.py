@@ -136,7 +136,7 @@ def dwell_by_permit(enriched: DataFrame) -> DataFrame:
     device second, so a permit shared by many units is spread over tasks.
     Pings with a null permit number get a null dwell.
     """
-    order = [F.col(c).asc() for c in ("timestampUTC", "dump_key", "envelope_id", "item_pos")]
+    order = [F.col(c) for c in ("timestampUTC", "dump_key", "envelope_id", "item_pos")]
     with_permit = enriched.where(F.col("vdm_vignette").isNotNull()).withColumn("__bucket", second_bucket("timestampUTC"))
     scanned = ordered_scan(
         with_permit, keys=["vdm_vignette"], bucket="__bucket", order=order,
