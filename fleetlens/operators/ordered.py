@@ -48,7 +48,7 @@ def ordered_scan(
     :param order: total order of the rows of a key, as ascending expressions.
     :param previous: ``out -> col``: value of ``col`` on the previous row (null on the first).
     :param previous_non_null: ``out -> col``: last non-null ``col`` on an earlier row.
-    :param running_sums: ``out -> col``: inclusive running sum of a numeric ``col``.
+    :param running_sums: ``out -> col``: inclusive running sum of a numeric ``col`` (nulls skipped, 0 before any value).
     :param index_col: if set, the 1-based position of the row in its key.
     :param has_previous_col: if set, true when the row is not its key's first.
     """
@@ -109,7 +109,7 @@ def ordered_scan(
     for out in previous_non_null:
         out_cols[out] = F.coalesce(F.col(f"__in_{out}"), F.col(f"__pn_{out}"))
     for out in running_sums:
-        out_cols[out] = F.col(f"__ps_{out}") + F.col(f"__is_{out}")
+        out_cols[out] = F.col(f"__ps_{out}") + F.coalesce(F.col(f"__is_{out}"), F.lit(0))
     if index_col:
         out_cols[index_col] = F.col("__pc") + F.col("__rn")
     if has_previous_col:
