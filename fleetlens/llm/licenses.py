@@ -74,13 +74,16 @@ public-domain | public domain | public domain(?: dedication)?
 proprietary | all rights reserved | all rights reserved
 """
 
-# Kinds of notice, in order of priority: pattern around a name, and how sure it is.
+# A version behind a name.
+VERSION = r"(?: version)? v?[0-9]+(?: [0-9]+){0,2}(?: only| or (?:any )?later)?"
+
+# Kinds of notice, in order of priority: words before the name, what follows it, and how sure it is.
 KINDS = [
-    (r"(?:licen[sc]ed|released|distributed|published|available|redistributed|provided) under (?:the )?(?:terms of (?:the )?)?(?:an? )?{name}(?: version)?(?: v?[0-9]+){{0,3}}", 1.0),
-    (r"spdx licen[sc]e identifier {name}(?: v?[0-9]+){{0,3}}(?: only| or later)?", 1.0),
-    (r"(?:see|read|accept|under|copy of) the {name}(?: version)?(?: v?[0-9]+){{0,3}}", 0.9),
-    (r"{name}(?: version)? v?[0-9]+(?: [0-9]+){{0,2}}(?: or (?:any )?later)?", 0.8),
-    (r"{name}", 0.6),
+    (r"(?:licen[sc]ed|released|distributed|published|available|redistributed|provided) under (?:the )?(?:terms of (?:the )?)?(?:an? )?", f"(?:{VERSION})?", 1.0),
+    ("spdx licen[sc]e identifier ", f"(?:{VERSION})?", 1.0),
+    ("(?:see|read|accept|under|copy of) the ", f"(?:{VERSION})?", 0.9),
+    ("", VERSION, 0.8),
+    ("", "", 0.6),
 ]
 
 # A text with a notice holds one of these, so most texts are done after a few searches.
@@ -90,8 +93,8 @@ ANCHORS = ["licen", "gpl", "gfdl", "mpl", "cddl", "eupl", "wtfpl", "cc0", "cc by
 def _rules() -> Column:
     rows = [line.split(" | ") for line in LICENSES.strip().splitlines()]
     return F.array(*[
-        F.struct(F.lit(kind).alias("kind"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(pattern.format(name=name)).alias("pattern"), F.lit(sure).alias("sure"))
-        for kind, (pattern, sure) in enumerate(KINDS) for label, keyword, name in rows
+        F.struct(F.lit(kind).alias("kind"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(before + name + behind).alias("pattern"), F.lit(sure).alias("sure"))
+        for kind, (before, behind, sure) in enumerate(KINDS) for label, keyword, name in rows
     ])
 
 

@@ -16,14 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from fleetlens.llm.common import number_within, read_table
 
 
-def _lowest_draw(key: Column, children: Column) -> Column:
-    """Name of the child that wins ``key``'s weighted draw among structs (name, weight)."""
-    draw = lambda c: -F.log((F.pmod(F.xxhash64(key, c["name"]), F.lit(1 << 52)) + 0.5) / float(1 << 52)) / c.weight
-    return F.array_min(F.transform(children, lambda c: F.struct(draw(c).alias("draw"), c["name"].alias("name")))).getField("name")
+def _descend(key: Column, start: Column, end: Column, width: int) -> Column:
+    """First shard of the child that wins ``key``'s draw among shards ``start`` to ``end``, ``width`` to a child."""
 
+    def draw(child: Column) -> Column:
+        unit = (F.pmod(F.xxhash64(key, F.lit(width), child), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+        return F.struct((-F.log(unit) / F.least(F.lit(width), end - child)).alias("draw"), child.alias("first"))
 
-def _children(names_and_weights) -> Column:
-    return F.array(*[F.struct(F.lit(n).alias("name"), F.lit(float(w)).alias("weight")) for n, w in names_and_weights])
+    return F.array_min(F.transform(F.sequence(start, end - 1, F.lit(width)), draw)).getField("first")
 
 
 def shard_of(key: Column, shards: int, rack: int = 5, region: int = 20) -> Column:
@@ -33,18 +33,15 @@ def shard_of(key: Column, shards: int, rack: int = 5, region: int = 20) -> Colum
     """
     if shards < 1 or region % rack:
         raise ValueError("shards must be positive and a region must hold whole racks")
-    size = lambda first, width: min(width, shards - first)
     key = F.coalesce(key.cast("string"), F.lit(""))
 
-    def level(starts, width):
-        return _children([(f"{width}:{s}", size(s, width)) for s in starts])
+    def below(above: int, width: int):
+        return lambda first: _descend(key, first, F.least(first + above, F.lit(shards)), width)
 
-    start = lambda name: F.split_part(name, F.lit(":"), F.lit(-1)).cast("int")
-    chosen_region = start(_lowest_draw(key, level(range(0, shards, region), region)))
-    racks = F.filter(level(range(0, shards, rack), rack), lambda c: F.floor(start(c["name"]) / region) * region == chosen_region)
-    chosen_rack = start(_lowest_draw(key, racks))
-    leaves = F.filter(level(range(shards), 1), lambda c: F.floor(start(c["name"]) / rack) * rack == chosen_rack)
-    return start(_lowest_draw(key, leaves))
+    chosen = F.array(F.lit(0))
+    for above, width in ((shards, region), (region, rack), (rack, 1)):
+        chosen = F.transform(chosen, below(above, width))  # over one element, so each level is computed once
+    return chosen[0]
 
 
 def place_on_shards(docs: DataFrame, shards: int) -> DataFrame:
