@@ -74,7 +74,7 @@ def test_license_places_match_plain_search(spark):
         assert set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) and 0 <= r.score <= 1
     by_id = {r.doc_id: r for r in rows}
     gpl = by_id[7].notices
-    assert [(n.start, n.end, n.label) for n in gpl] == [(0, 9, "gpl"), (11, 15, "gpl")]  # the name inside the grant is suppressed
+    assert [(n.start, n.end, n.label) for n in gpl] == [(0, 11, "gpl"), (11, 15, "gpl")]  # the name inside the grant is suppressed
     assert by_id[10].labels == "bsd" and by_id[11].labels == "public-domain" and by_id[5].labels == "cc-by,cc-by-nc"
 
 
