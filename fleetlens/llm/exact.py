@@ -15,7 +15,11 @@ from fleetlens.llm.common import join_rows, may_be_among, read_table, settle, wi
 from fleetlens.session import run_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; many small stores should not reserve space ahead.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 LOG = "digest binary, doc_id long, n_chars long, place string"
 
 
@@ -49,14 +53,15 @@ def follow_arrivals(spark: SparkSession, log: str, state: str) -> DataFrame:
     def store(changed: DataFrame, batch: int) -> None:
         changed.withColumn("batch", F.lit(batch)).write.mode("overwrite").parquet(f"{state}/changes/run={batch}")
 
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider, None)
-    spark.conf.set(provider, ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in STATE_STORE}
+    for k, v in STATE_STORE.items():
+        spark.conf.set(k, v)
     try:
         query = states.writeStream.outputMode("update").option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).foreachBatch(store).start()
         query.awaitTermination()
     finally:
-        spark.conf.set(provider, before) if before else spark.conf.unset(provider)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     changes = spark.read.schema("digest binary, seen long, best struct<n_chars: long, rank: long, doc_id: long, place: string>, batch long").parquet(f"{state}/changes")
     newest = changes.groupBy("digest").agg(F.max_by(F.struct("seen", "best"), "batch").alias("s"))
     return newest.select("digest", "s.seen", F.col("s.best.doc_id").alias("keep_id"), F.col("s.best.place").alias("place"))
