@@ -83,7 +83,8 @@ def exact_groups(docs: DataFrame, digest=sha256) -> DataFrame:
     texts = docs.where(may_be_among(hits, "doc_id")).select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.char_length("text"), F.lit(0)).alias("n_chars"), body().alias("body"))
     texts = join_rows(texts, hits, ["doc_id"])
     best = F.max(F.struct("n_chars", F.coalesce(-F.col("doc_id"), F.lit(-(1 << 63))).alias("rank"), "doc_id")).getField("doc_id")
-    same = texts.groupBy("body").agg(F.count("*").alias("group_size"), best.alias("keep_id"))
+    # Stored before the join, so that Spark can split the partition of a text with very many copies.
+    same = settle(texts.groupBy("body").agg(F.count("*").alias("group_size"), best.alias("keep_id")))
     again = texts.join(same, "body").select("doc_id", "keep_id", "group_size", digest(F.col("body")).alias("digest"))
 
     first = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("keep_id")) == 1
