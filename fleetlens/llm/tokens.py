@@ -9,7 +9,7 @@ from array import array
 from tokenizers import Tokenizer
 
 # Words a task remembers.  Later new words are encoded each time; results don't depend on it.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 150_000
 
 # A full stop or comma between a letter and white space, the commonest sign behind a word.
 STOP = re.compile(rb"[.,](?<=[a-z].)(?=\s)")
