@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # The accepted clock form: date, 'T', time, optional 1-6 digit fraction, 'Z'.
-CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
+CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 
 # Rendering of a timestamp to the second, as minute marks are written.
 ISO_SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
@@ -45,7 +45,7 @@ def iso_utc_text(c) -> Column:
     """
     c = _col(c)
     base = F.date_format(c, ISO_SECONDS_FORMAT)
-    frac = F.lpad((F.unix_micros(c) % 1_000_000).cast("string"), 6, "0")
+    frac = F.lpad(F.pmod(F.unix_micros(c), F.lit(1_000_000)).cast("string"), 6, "0")
     frac = F.regexp_replace(frac, "0+$", "")
     return F.when(c.isNotNull(), F.concat(base, F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)), F.lit("Z")))
 

@@ -331,32 +331,36 @@ def dense_minute_activity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-SIGNAL_GRID_SQL = PINGS + """,
-s AS (SELECT DISTINCT taxi, date_trunc('second', timestampUTC) AS second FROM pings WHERE epoch_us(timestampUTC) <> 0),
-span AS (SELECT taxi, min(second) AS a, max(second) AS b FROM s GROUP BY taxi),
-grid AS (SELECT taxi, unnest(generate_series(a, b, INTERVAL 1 SECOND)) AS second FROM span)
+SIGNAL_WINDOW_SQL = PINGS + """,
+s AS (SELECT DISTINCT taxi, date_trunc('second', timestampUTC) AS second FROM pings),
+grid AS (SELECT taxi, unnest(generate_series(TIMESTAMP '2026-03-02 07:00:00', TIMESTAMP '2026-03-02 08:59:59', INTERVAL 1 SECOND)) AS second
+         FROM (SELECT DISTINCT taxi FROM pings))
 SELECT g.taxi, g.second, CASE WHEN s.taxi IS NOT NULL THEN 1 END AS signal
 FROM grid g LEFT JOIN s ON s.taxi = g.taxi AND s.second = g.second"""
 
 
-def signal_grid(spark: SparkSession, folder: str, csv_dir: str | None = None) -> DataFrame:
-    """Per taxi, a one-second grid over its device-time span; ``signal`` 1 where a ping fell.
+def signal_window(
+    spark: SparkSession,
+    folder: str,
+    start: str = "2026-03-02T07:00:00Z",
+    end: str = "2026-03-02T09:00:00Z",
+    csv_dir: str | None = None,
+) -> DataFrame:
+    """Every taxi's seconds from ``start`` up to ``end``; ``signal`` is 1 where a ping fell.
 
-    Clocks at the epoch start (units without a clock fix) are not device times
-    and are left out of the span; otherwise one such ping would stretch a
-    taxi's grid over decades.  The grid is exported as CSV with a header.
+    The grid has taxis times seconds rows, whatever the device clocks say.  It is
+    exported as CSV with a header, with blanks in taxi ids kept.
     """
-    seconds = (
-        _pings(spark, folder, fields=("taxi", "timestampUTC"))
-        .where(F.unix_micros("timestampUTC") != 0)
-        .select("taxi", F.date_trunc("second", "timestampUTC").alias("second"))
-        .distinct()
-    )
-    spans = seconds.groupBy("taxi").agg(F.min("second").alias("a"), F.max("second").alias("b"))
+    seconds = _pings(spark, folder, fields=("taxi", "timestampUTC")).select(
+        "taxi", F.date_trunc("second", "timestampUTC").alias("second")
+    ).distinct()
+    first, last = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp") - F.expr("INTERVAL 1 SECOND")
+    spans = seconds.select("taxi").distinct().select("taxi", first.alias("a"), last.alias("b"))
     grid = span_grid(spans, ["taxi"], "a", "b", "second", step="second", chunk="hour")
     result = grid.join(seconds.withColumn("signal", F.lit(1)), ["taxi", "second"], "left").select(
         "taxi", "second", F.col("signal").cast("int").alias("signal")
     )
-    out = csv_dir or f"{run_dir(spark, 'signal_grid')}/csv"
-    result.write.mode("overwrite").option("header", True).csv(out)
-    return spark.read.schema("taxi string, second timestamp, signal int").option("header", True).csv(out)
+    out = csv_dir or f"{run_dir(spark, 'signal_window')}/csv"
+    blanks = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    result.write.mode("overwrite").options(**blanks).csv(out)
+    return spark.read.schema("taxi string, second timestamp, signal int").options(**blanks).csv(out)

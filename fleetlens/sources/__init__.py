@@ -1 +1 @@
-"""Readers and writers: landed tables, JSON dumps, HTTP feed, JDBC."""
+"""Readers and writers: landed tables, JSON dumps, and the HTTP feed."""

@@ -28,7 +28,7 @@ CASES = [
     ("operator_minute_activity", pings.operator_minute_activity, pings.OPERATOR_MINUTE_ACTIVITY_SQL),
     ("operator_share_by_minute", pings.operator_share_by_minute, pings.OPERATOR_SHARE_BY_MINUTE_SQL),
     ("dense_minute_activity", pings.dense_minute_activity, pings.DENSE_MINUTE_ACTIVITY_SQL),
-    ("signal_grid", pings.signal_grid, pings.SIGNAL_GRID_SQL),
+    ("signal_window", pings.signal_window, pings.SIGNAL_WINDOW_SQL),
     ("slot_volume", feed_health.slot_volume, feed_health.SLOT_VOLUME_SQL),
     ("dump_slot_check", feed_health.dump_slot_check, feed_health.DUMP_SLOT_CHECK_SQL),
     ("duplicate_report", feed_health.duplicate_report, feed_health.DUPLICATE_REPORT_SQL),
