@@ -8,7 +8,7 @@ from fleetlens.operators.flatten import kept_pings, quarantined_pings
 from fleetlens.operators.rollup import ROLLUP_COLUMNS, activity_rollup as rollup_of
 from fleetlens.operators.sequence import DEFAULT_FIRST_GAP_US, sequence_pings
 from fleetlens.plans.common_sql import ALL_PINGS_CTE, rollup_select, sequence_cte
-from fleetlens.plans.io import stored, write_parquet
+from fleetlens.plans.io import path_exists, slot_name, stored, write_parquet
 from fleetlens.session import run_dir, use_utc
 from fleetlens.sources.tables import read_envelopes, read_state
 
@@ -160,6 +160,10 @@ FACT_COLUMNS = (
     "taxi_id", "time", "status", "operator", "count",
     "delta_min", "delta_max", "delta_sum", "last_connexion",
 )
+FACT_SCHEMA = (
+    "taxi_id string, time timestamp, status string, operator string, count bigint, "
+    "delta_min string, delta_max string, delta_sum string, last_connexion string"
+)
 
 
 def as_fact_rows(rollup: DataFrame) -> DataFrame:
@@ -179,19 +183,29 @@ def as_fact_rows(rollup: DataFrame) -> DataFrame:
     )
 
 
-def load_facts(spark: SparkSession, facts: DataFrame, table_path: str, batch_key: str) -> None:
-    """Append fact rows to the table at ``table_path`` under the batch ``batch_key``.
+def load_facts(spark: SparkSession, facts: DataFrame, table_path: str, first: str, last: str) -> str:
+    """Load the fact rows of the dumps ``first`` to ``last`` into the table at ``table_path``.
 
-    Columns bind by name.  The table is partitioned by ``batch``, and a load
-    replaces only its own batch's partition, so rerunning a batch adds no rows.
+    Columns bind by name.  The table is partitioned by ``batch``, the range of
+    dumps, which is returned.  A load replaces its own batch and batches that
+    lie wholly inside its range, so no fact is there twice; a batch that
+    overlaps in any other way stops the load before it writes.
     """
-    rows = facts.select(*FACT_COLUMNS).withColumn("batch", F.lit(batch_key))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(table_path)
-    )
+    first, last = slot_name(first), slot_name(last)
+    batch_key, inside = f"{first}_{last}", []
+    if path_exists(spark, table_path):
+        batches = spark.read.schema(f"{FACT_SCHEMA}, batch string").parquet(table_path).select("batch").distinct()
+        for other in sorted(r["batch"] for r in batches.collect() if r["batch"] != batch_key):
+            start, end = other.split("_")
+            if first <= start and end <= last:
+                inside.append(other)
+            elif start <= last and first <= end:
+                raise ValueError(f"facts of {batch_key} overlap the loaded batch {other}; load a range that covers it")
+    rows = facts.select(*FACT_COLUMNS)
+    write_parquet(rows, f"{table_path}/batch={batch_key}")
+    for other in inside:
+        write_parquet(spark.createDataFrame([], rows.schema), f"{table_path}/batch={other}")
+    return batch_key
 
 
 def rollup_fact_load(spark: SparkSession, folder: str, fact_table: str | None = None) -> DataFrame:
@@ -205,6 +219,5 @@ def rollup_fact_load(spark: SparkSession, folder: str, fact_table: str | None =
     envelopes = read_envelopes(spark, folder)
     seq = sequence_pings(kept_pings(envelopes), read_state(spark, folder))
     keys = envelopes.agg(F.min("dump_key").alias("a"), F.max("dump_key").alias("b")).first()
-    batch_key = f"{keys['a']}_{keys['b']}".replace(":", "-")
-    load_facts(spark, as_fact_rows(rollup_of(seq)), table, batch_key)
-    return spark.read.parquet(table).where(F.col("batch") == batch_key).select(*FACT_COLUMNS)
+    batch_key = load_facts(spark, as_fact_rows(rollup_of(seq)), table, keys["a"], keys["b"])
+    return spark.read.schema(f"{FACT_SCHEMA}, batch string").parquet(table).where(F.col("batch") == batch_key).select(*FACT_COLUMNS)

@@ -25,6 +25,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job made itself."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a table write at ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path}/_SUCCESS")

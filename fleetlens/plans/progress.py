@@ -1,0 +1,45 @@
+"""Which dumps a work folder has finished, per output.
+
+Each finished (output, dump) has a small marker file that holds its own name.  Before an output of
+a dump is written anew its marker is emptied, so a run that stops halfway leaves the dump unfinished,
+whether or not the cluster writes ``_SUCCESS`` files.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from fleetlens.plans.io import path_exists, slot_name
+
+
+class Progress:
+    """The markers below ``work_dir``: read once, then kept current by this run."""
+
+    def __init__(self, spark: SparkSession, work_dir: str):
+        self._spark, self._root = spark, f"{work_dir}/progress"
+        lines = spark.read.text(self._root).collect() if path_exists(spark, self._root) else []
+        self._finished = {tuple(line["value"].split(" ")) for line in lines}
+
+    def has(self, output: str, dump_key: str) -> bool:
+        return (output, slot_name(dump_key)) in self._finished
+
+    def newest(self, output: str, before: str | None = None) -> str | None:
+        """The newest finished slot of ``output``, older than the dump ``before`` if given."""
+        slots = (slot for name, slot in self._finished if name == output)
+        return max((s for s in slots if before is None or s < slot_name(before)), default=None)
+
+    def begin(self, output: str, dump_key: str) -> None:
+        if self.has(output, dump_key):
+            self._write(output, slot_name(dump_key), "")
+            self._finished.discard((output, slot_name(dump_key)))
+
+    def finish(self, output: str, dump_key: str) -> None:
+        self._write(output, slot_name(dump_key), f"{output} {slot_name(dump_key)}")
+        self._finished.add((output, slot_name(dump_key)))
+
+    def _write(self, output: str, slot: str, text: str) -> None:
+        context = self._spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(f"{self._root}/{output}.{slot}")
+        out = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path, True)
+        out.writeBytes(text)
+        out.close()

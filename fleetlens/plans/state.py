@@ -1,17 +1,18 @@
 """Carried state and the incremental rollup: dump after dump, threading state.
 
-The reference job runs every ten minutes: it seeds the dump's pings with the
-stored last-connection state, rolls them up, appends the facts and upserts
-the state.  Here that is a fold over dumps in ascending ``dump_key``, each
-step a distributed Spark job over one dump's pings plus the (small) state:
-
-* facts go to ``<work>/facts``, partitioned by ``slot`` (the colon-free dump
-  key); a step overwrites only its own slot's partition;
+The feed delivers a dump every ten minutes.  Each is seeded with the stored
+last-connection state, rolled up, and leaves facts and a new state.  Here that
+is a fold over dumps in ascending ``dump_key``, each step a distributed Spark
+job over one dump's pings plus the (small) state:
+
+* outputs go to ``<work>/<output>/slot=<slot>`` (the colon-free dump key): the
+  ``facts``, and on request the pings that no fact counts (``left_out``); a
+  step overwrites only its own slot, also with no rows;
 * the state after each dump is a new table version ``<work>/state/after=<slot>``,
   read back by the next step, which also keeps the lineage short;
-* a dump is finished when its state version has committed, so a stopped run
-  resumes at the first unfinished dump, and rerunning a finished dump
-  rewrites the same facts from the same entering state.
+* every finished output and state version is marked, so a stopped run resumes
+  at the first unfinished dump, and a rerun of a finished dump starts from the
+  same entering state.
 
 Dumps must be processed in order because each step's state feeds the next;
 within a step all work is partitioned.
@@ -19,6 +20,7 @@ within a step all work is partitioned.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -26,18 +28,26 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlens.functions.clocks import seconds_between
-from fleetlens.operators.flatten import kept_pings
+from fleetlens.operators.flatten import explode_pings, kept_pings
 from fleetlens.operators.rollup import ROLLUP_COLUMNS, activity_rollup as rollup_of
 from fleetlens.operators.sequence import next_state, sequence_pings
 from fleetlens.operators.upsert import latest_per_key, upsert
 from fleetlens.plans.common_sql import ALL_PINGS_CTE, sequence_cte
-from fleetlens.plans.io import slot_name, stored
+from fleetlens.plans.io import remove, slot_name, stored
+from fleetlens.plans.progress import Progress
 from fleetlens.schemas import STATE_SCHEMA
 from fleetlens.session import run_dir, use_utc
 from fleetlens.sources.tables import read_envelopes, read_state
 
 STATE_COLUMNS = ("taxi", "operator", "timestampUTC", "status")
 FACT_COLUMNS = ("dump_key", *ROLLUP_COLUMNS)
+FACT_SCHEMA = (
+    "dump_key string, taxi string, minute timestamp, status string, operator string, ping_count bigint, "
+    "gap_min_us bigint, gap_max_us bigint, gap_sum_us bigint, gap_first_us bigint, slot string"
+)
+LEFT_OUT_SCHEMA = (
+    "dump_key string, envelope_id bigint, item_pos int, taxi string, timestampUTC timestamp, reason string, slot string"
+)
 
 
 def dump_keys(envelopes: DataFrame) -> list[str]:
@@ -45,8 +55,9 @@ def dump_keys(envelopes: DataFrame) -> list[str]:
     return [r["dump_key"] for r in envelopes.select("dump_key").distinct().orderBy("dump_key").collect()]
 
 
-def state_version_path(work_dir: str, dump_key: str) -> str:
-    return f"{work_dir}/state/after={slot_name(dump_key)}"
+def state_after(spark: SparkSession, work_dir: str, slot: str) -> DataFrame:
+    """The state version written after the dump of ``slot``."""
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{work_dir}/state/after={slot}")
 
 
 def rollup_dump(
@@ -64,45 +75,41 @@ def rollup_dump(
     return facts, next_state(seq, state, carry_status), seq
 
 
-def committed_slots(spark: SparkSession, work_dir: str) -> list[str]:
-    """Slots (colon-free dump keys) whose state version has committed, ascending."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{work_dir}/state")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    slots = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("after=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            slots.append(name[len("after="):])
-    return sorted(slots)
-
+def left_out_pings(pings: DataFrame, sequenced: DataFrame, state: DataFrame) -> DataFrame:
+    """Valid pings of one dump that no fact counts, with the reason.
 
-def entering_state(spark: SparkSession, work_dir: str, dump_key: str, initial_state: DataFrame) -> DataFrame:
-    """The newest committed state version older than ``dump_key``, else the initial state."""
-    older = [s for s in committed_slots(spark, work_dir) if s < slot_name(dump_key)]
-    if not older:
-        return initial_state
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{work_dir}/state/after={older[-1]}")
+    ``state_repeat``: the entering state holds their taxi and device time;
+    ``repeat``: an earlier ping of the dump does; ``ungrouped``: their held
+    status or operator is null.
+    """
+    kept = sequenced.where(~F.col("is_state")).select(
+        "envelope_id", "item_pos", (F.col("held_status").isNull() | F.col("operator").isNull()).alias("ungrouped")
+    )
+    known = state.select("taxi", "timestampUTC").distinct().withColumn("in_state", F.lit(True))
+    return (
+        pings.join(kept, ["envelope_id", "item_pos"], "left")
+        .where(F.coalesce("ungrouped", F.lit(True)))
+        .join(known, ["taxi", "timestampUTC"], "left")
+        .select(
+            "dump_key", "envelope_id", "item_pos", "taxi", "timestampUTC",
+            F.when(F.col("ungrouped"), "ungrouped").when(F.col("in_state"), "state_repeat").otherwise("repeat").alias("reason"),
+        )
+    )
 
 
-def stage_pings(envelopes: DataFrame, work_dir: str, keys: Sequence[str]) -> DataFrame:
+def stage_pings(envelopes: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """The valid pings of the dumps from the first to the last of ``keys``, partitioned by slot.
 
-    Written once per run into a fresh folder (so a rerun sees the input it is
-    given), after which each step reads only its own slot's partition instead
-    of re-reading and re-validating the envelopes.  The key range (rather than
-    a list of every key) is pushed to the scan.
+    Written once per run into the fresh folder ``path`` (so a rerun sees the
+    input it is given), after which each step reads only its own slot's
+    partition instead of re-reading and re-validating the envelopes.  The key
+    range (rather than a list of every key) is pushed to the scan.
     """
-    path = f"{work_dir}/staged/{uuid.uuid4().hex}"
-    (
-        kept_pings(envelopes.where(F.col("dump_key").between(min(keys), max(keys))))
-        .withColumn("slot", F.regexp_replace("dump_key", ":", "-"))
-        .write.partitionBy("slot")
-        .parquet(path)
+    pings = kept_pings(envelopes.where(F.col("dump_key").between(min(keys), max(keys)))).withColumn(
+        "slot", F.regexp_replace("dump_key", ":", "-")
     )
-    return envelopes.sparkSession.read.parquet(path)
+    pings.write.partitionBy("slot").parquet(path)
+    return envelopes.sparkSession.read.schema(pings.schema).parquet(path)
 
 
 def pings_of_slot(pings: DataFrame, dump_key: str) -> DataFrame:
@@ -118,22 +125,29 @@ def process_dump(
     initial_state: DataFrame,
     work_dir: str,
     dump_key: str,
+    progress: Progress,
     carry_status: str = "held",
-    with_facts: bool = True,
+    outputs: Sequence[str] = ("facts",),
 ) -> None:
-    """One idempotent step: facts of ``dump_key`` into its slot partition, then its state version."""
-    state = entering_state(spark, work_dir, dump_key, initial_state)
-    facts, new_state, seq = rollup_dump(pings_of_slot(pings, dump_key), state, dump_key, carry_status)
+    """One idempotent step: the ``outputs`` of ``dump_key``, then the state it leaves.
+
+    A dump without valid pings stores no rows and passes the state on as it is.
+    """
+    slot, before = slot_name(dump_key), progress.newest("state", before=dump_key)
+    state = initial_state if before is None else state_after(spark, work_dir, before)
+    own = pings_of_slot(pings, dump_key)
+    facts, new_state, seq = rollup_dump(own, state, dump_key, carry_status)
     seq.persist(StorageLevel.MEMORY_AND_DISK)
-    if with_facts:
-        (
-            facts.withColumn("slot", F.lit(slot_name(dump_key)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("slot")
-            .parquet(f"{work_dir}/facts")
-        )
-    new_state.select(*STATE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(state_version_path(work_dir, dump_key))
+    tables = {"facts": facts, "left_out": left_out_pings(own, seq, state)}
+    for output in outputs:
+        progress.begin(output, dump_key)
+        tables[output].write.mode("overwrite").parquet(f"{work_dir}/{output}/slot={slot}")
+        progress.finish(output, dump_key)
+    if seq.where(~F.col("is_state")).isEmpty():
+        new_state = latest_per_key(state.select(*STATE_COLUMNS), ["taxi", "operator"], F.struct("timestampUTC", "status"))
+    progress.begin("state", dump_key)
+    new_state.select(*STATE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{work_dir}/state/after={slot}")
+    progress.finish("state", dump_key)
     seq.unpersist()
 
 
@@ -146,22 +160,37 @@ def run_incremental(
     first: str | None = None,
     last: str | None = None,
     rerun: Sequence[str] = (),
+    replay: bool = False,
+    only_newer: bool = False,
+    outputs: Sequence[str] = ("facts",),
 ) -> list[str]:
-    """Fold the dumps up to ``last`` in order, writing facts from ``first`` on.
+    """Fold the dumps up to ``last`` in order, writing ``outputs`` from ``first`` on.
 
     Returns the dump keys this run processed.  Dumps before ``first`` only
-    advance the state.  Finished dumps are skipped unless listed in ``rerun``.
+    advance the state.  Finished dumps are skipped unless listed in ``rerun``,
+    or from ``first`` on with ``replay``.  With ``only_newer``, dumps that are
+    not newer than the newest state are left alone even if unfinished.
     """
     use_utc(spark)
-    keys = [k for k in dump_keys(envelopes) if last is None or k <= last]
-    done = set(committed_slots(spark, work_dir))
-    processed: list[str] = []
-    todo = [k for k in keys if slot_name(k) not in done or k in rerun]
-    pings = stage_pings(envelopes, work_dir, todo) if todo else None
-    for key in todo:
-        process_dump(spark, pings, initial_state, work_dir, key, carry_status, first is None or key >= first)
-        processed.append(key)
-    return processed
+    progress = Progress(spark, work_dir)
+    newest = progress.newest("state") if only_newer else None
+    todo = {}
+    for key in dump_keys(envelopes):
+        if last is not None and key > last or newest is not None and slot_name(key) <= newest:
+            continue
+        wanted = outputs if first is None or key >= first else ()
+        finished = all(progress.has(output, key) for output in ("state", *wanted))
+        if not finished or key in rerun or replay and wanted:
+            todo[key] = wanted
+    if todo:
+        staged = f"{work_dir}/staged/{uuid.uuid4().hex}"
+        try:
+            pings = stage_pings(envelopes, staged, list(todo))
+            for key, wanted in todo.items():
+                process_dump(spark, pings, initial_state, work_dir, key, progress, carry_status, wanted)
+        finally:
+            remove(spark, staged)
+    return list(todo)
 
 
 def _fold(spark: SparkSession, folder: str, work_dir: str | None, job: str, carry_status="held", **kw) -> str:
@@ -171,29 +200,37 @@ def _fold(spark: SparkSession, folder: str, work_dir: str | None, job: str, carr
     return work
 
 
-def _facts(spark: SparkSession, work: str) -> DataFrame:
-    return spark.read.parquet(f"{work}/facts").select(*FACT_COLUMNS)
+def stored_facts(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The facts of all dumps that the incremental job stored below ``work_dir``."""
+    return spark.read.schema(FACT_SCHEMA).parquet(f"{work_dir}/facts").select(*FACT_COLUMNS)
 
 
 def incremental_rollup(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """The minute rollup computed dump after dump, each seeded with the previous dump's state."""
-    return _facts(spark, _fold(spark, folder, work_dir, "incremental_rollup"))
+    return stored_facts(spark, _fold(spark, folder, work_dir, "incremental_rollup"))
 
 
 def carry_mode_raw_rollup(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """The incremental rollup when the state keeps the reported status instead of the held one."""
-    return _facts(spark, _fold(spark, folder, work_dir, "carry_mode_raw_rollup", carry_status="raw"))
+    return stored_facts(spark, _fold(spark, folder, work_dir, "carry_mode_raw_rollup", carry_status="raw"))
+
 
+def rollup_new_dumps(spark: SparkSession, envelopes: DataFrame, initial_state: DataFrame, work_dir: str) -> DataFrame:
+    """One scheduled run: facts of only the dumps newer than the newest state below ``work_dir``.
 
-def final_state(spark: SparkSession, envelopes: DataFrame, work: str) -> DataFrame:
-    keys = dump_keys(envelopes)
-    return spark.read.schema(STATE_SCHEMA).parquet(state_version_path(work, keys[-1])).select(*STATE_COLUMNS)
+    The first run starts from ``initial_state``.  A dump that arrives after a
+    later one was processed is left to a backfill.
+    """
+    new = run_incremental(spark, envelopes, initial_state, work_dir, only_newer=True)
+    if not new:
+        return spark.createDataFrame([], FACT_SCHEMA).select(*FACT_COLUMNS)
+    return stored_facts(spark, work_dir).where(F.col("dump_key").between(new[0], new[-1]))
 
 
 def carried_state(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """The last-connection state after all dumps are processed in order."""
-    work = _fold(spark, folder, work_dir, "carried_state")
-    return final_state(spark, read_envelopes(spark, folder), work)
+    work = _fold(spark, folder, work_dir, "carried_state", outputs=())
+    return state_after(spark, work, Progress(spark, work).newest("state")).select(*STATE_COLUMNS)
 
 
 def backfill_slots(
@@ -203,39 +240,56 @@ def backfill_slots(
     last: str = "2026-03-02T08:20:00.000Z",
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Replay the dumps from ``first`` to ``last`` (inclusive), threading state.
+    """Replay the dumps from ``first`` to ``last`` (inclusive), threading state, finished or not.
 
     The state entering ``first`` is the state after all earlier dumps; only
-    the replayed dumps' fact partitions are overwritten, and the state after
-    ``last`` is written as a version.
+    the replayed dumps' facts are overwritten, and the state after ``last`` is
+    written as a version.
     """
-    work = _fold(spark, folder, work_dir, "backfill_slots", first=first, last=last)
-    return _facts(spark, work).where(F.col("dump_key").between(first, last))
+    work = _fold(spark, folder, work_dir, "backfill_slots", first=first, last=last, replay=True)
+    return stored_facts(spark, work).where(F.col("dump_key").between(first, last))
+
+
+def _left_out(spark: SparkSession, work: str) -> DataFrame:
+    return spark.read.schema(LEFT_OUT_SCHEMA).parquet(f"{work}/left_out")
 
 
 def dedup_across_batches(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
-    """Pings dropped because they repeat a stored state row entering their dump.
+    """Pings dropped because they repeat a stored state row entering their dump."""
+    work = _fold(spark, folder, work_dir, "dedup_across_batches", outputs=("left_out",))
+    repeats = _left_out(spark, work).where(F.col("reason") == "state_repeat")
+    return repeats.select("dump_key", "envelope_id", "item_pos", "taxi", "timestampUTC")
+
+
+def ping_accounting(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Per dump, where its pings went in the incremental rollup; the five counts add up to ``pings``.
 
-    Runs the fold, then semi-joins each dump's pings with the state version
-    that entered it on (taxi, device time).
+    Dumps whose stored facts count other pings than this account leaves over
+    are logged as warnings.
     """
-    use_utc(spark)
-    work = _fold(spark, folder, work_dir, "dedup_across_batches")
+    work = _fold(spark, folder, work_dir, "ping_accounting", outputs=("facts", "left_out"))
     envelopes = read_envelopes(spark, folder)
-    keys = dump_keys(envelopes)
-    entering = [(k, None if i == 0 else slot_name(keys[i - 1])) for i, k in enumerate(keys)]
-    entering_df = spark.createDataFrame(entering, "dump_key string, after string")
-    versions = spark.read.schema(STATE_SCHEMA).parquet(f"{work}/state").select("after", "taxi", "timestampUTC")
-    initial = read_state(spark, folder).select(F.lit(None).cast("string").alias("after"), "taxi", "timestampUTC")
-    states = versions.unionByName(initial)
-    pings = kept_pings(envelopes).join(entering_df, "dump_key")
-    hit = pings.join(
-        states,
-        (pings["taxi"] == states["taxi"]) & (pings["timestampUTC"] == states["timestampUTC"])
-        & pings["after"].eqNullSafe(states["after"]),
-        "left_semi",
+
+    def having(reason: str):
+        return F.count_if(F.col("reason") == reason)
+
+    arrived = explode_pings(envelopes).groupBy("dump_key").agg(
+        F.count(F.lit(1)).alias("pings"), F.count("reason").alias("invalid")
     )
-    return hit.select("dump_key", "envelope_id", "item_pos", "taxi", "timestampUTC")
+    left_out = _left_out(spark, work).groupBy("dump_key").agg(
+        having("state_repeat").alias("state_repeats"), having("repeat").alias("repeats"), having("ungrouped").alias("ungrouped")
+    )
+    facts = stored_facts(spark, work).groupBy("dump_key").agg(F.sum("ping_count").alias("in_facts"))
+    dumps = envelopes.select("dump_key").distinct()
+    for part in (arrived, left_out, facts):
+        dumps = dumps.join(part, "dump_key", "left")
+    counted = F.col("pings") - F.col("invalid") - F.col("state_repeats") - F.col("repeats") - F.col("ungrouped")
+    account = stored(spark, dumps.na.fill(0).withColumn("counted", counted), f"{work}/accounts/{uuid.uuid4().hex}")
+    for row in account.where("counted != in_facts").toLocalIterator():
+        logging.getLogger(__name__).warning(
+            "dump %s: %d pings should be counted, the facts count %d", row["dump_key"], row["counted"], row["in_facts"]
+        )
+    return account.select("dump_key", "pings", "invalid", "state_repeats", "repeats", "ungrouped", "counted")
 
 
 def rollup_next_state(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:

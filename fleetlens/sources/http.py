@@ -122,7 +122,7 @@ def fetch_dump_slots(
     )
     landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_key").text(root)
     envelopes, _ = read_dump_documents(spark, root)
-    return envelopes
+    return envelopes.where(F.col("dump_key").between(keys[0], keys[-1]))
 
 
 def fetch_registries(

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from fleetlens.operators.flatten import explode_pings, kept_pings
 from fleetlens.operators.snapshot import last_seen_with_order
 from fleetlens.plans.io import committed, slot_name
-from fleetlens.plans.state import committed_slots, process_dump
+from fleetlens.plans.progress import Progress
+from fleetlens.plans.state import process_dump
 from fleetlens.session import use_utc
 from fleetlens.sources.dumps import dump_key_of, envelopes_of_lines, landed_line_reader
 
@@ -52,16 +53,17 @@ def rollup_stream(
     a backfill from that dump).
     """
     use_utc(spark)
+    progress = Progress(spark, work_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pings = kept_pings(_envelopes(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         # Every dump of the batch is a step, even one without valid pings.
         keys = sorted(r["dump_key"] for r in batch.select(dump_key_of("file_key").alias("dump_key")).distinct().collect())
         for key in keys:
-            done = committed_slots(spark, work_dir)
-            if done and slot_name(key) < done[-1] and slot_name(key) not in done:
+            newest = progress.newest("state")
+            if newest is not None and slot_name(key) < newest and not progress.has("state", key):
                 raise ValueError(f"dump {key} arrived after later dumps; backfill from it")
-            process_dump(spark, pings, initial_state, work_dir, key, carry_status)
+            process_dump(spark, pings, initial_state, work_dir, key, progress, carry_status)
         pings.unpersist()
 
     _run(_stream(spark, source_root, max_files_per_trigger).writeStream.foreachBatch(handle), checkpoint)
