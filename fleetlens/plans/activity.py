@@ -166,11 +166,12 @@ FACT_SCHEMA = (
 )
 
 
-def as_fact_rows(rollup: DataFrame) -> DataFrame:
-    """Rollup rows in the fact table's layout, gaps as ISO-8601 duration text."""
+def as_fact_rows(rollup: DataFrame, *keys: str) -> DataFrame:
+    """Rollup rows in the fact table's layout behind ``keys``, gaps as ISO-8601 duration text."""
     from fleetlens.functions.durations import iso_duration
 
     return rollup.select(
+        *keys,
         F.col("taxi").alias("taxi_id"),
         F.col("minute").alias("time"),
         "status",

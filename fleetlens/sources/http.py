@@ -42,7 +42,9 @@ class _FeedReader(DataSourceReader):
         return [_Endpoint(e) for e in self.endpoints]
 
     def read(self, partition):
+        import http.client
         import time
+        import urllib.error
         import urllib.request
 
         url = f"{self.base}/{partition.path}"
@@ -52,8 +54,10 @@ class _FeedReader(DataSourceReader):
                 with urllib.request.urlopen(urllib.request.Request(url, headers=headers), timeout=self.timeout) as r:
                     body = r.read().decode("utf-8")
                 break
-            except OSError:
-                if attempt == self.retries:
+            except (OSError, http.client.HTTPException) as failure:
+                # A refused request (wrong key, unknown slot) stays refused; a cut or busy answer may pass.
+                refused = isinstance(failure, urllib.error.HTTPError) and failure.code < 500 and failure.code not in (408, 429)
+                if refused or attempt == self.retries:
                     raise
                 time.sleep(2**attempt)
         yield (partition.path, body)
@@ -108,14 +112,14 @@ def slot_keys(first: str, last: str, spark: SparkSession) -> list[str]:
 
 
 def fetch_dump_slots(
-    spark: SparkSession, base_url: str, first: str, last: str, root: str, api_key: str | None = None
+    spark: SparkSession, base_url: str, first: str, last: str, root: str, api_key: str | None = None, **options
 ) -> DataFrame:
     """Fetch the dumps of slots ``first``..``last`` and land them as documents under ``root``.
 
     Returns envelope rows of the landed documents (envelope_id, dump_key, receivedAt, items).
     """
     keys = slot_keys(first, last, spark)
-    bodies = fetch(spark, base_url, [f"taxi-positions/{k}" for k in keys], api_key)
+    bodies = fetch(spark, base_url, [f"taxi-positions/{k}" for k in keys], api_key, **options)
     landed = bodies.select(
         file_key(F.regexp_extract("endpoint", r"taxi-positions/(.*)$", 1)).alias("file_key"),
         F.col("body").alias("value"),
