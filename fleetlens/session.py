@@ -23,8 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from the session setting ``spark.checkpoint.dir`` (or the directory
-    set on the SparkContext).  Only when neither is set does this fall back to
-    a ``checkpoints`` folder under the session's warehouse directory, and it
+    set on the SparkContext).  Only when neither is set, and Spark runs on this
+    machine alone, does this fall back to a ``checkpoints`` folder under the session's warehouse directory, and it
     registers that folder as the checkpoint directory so later calls agree.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -36,6 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
         current = None
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every machine of the cluster shares")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     fallback = f"{warehouse}/checkpoints"
     spark.sparkContext.setCheckpointDir(fallback)
