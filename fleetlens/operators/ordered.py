@@ -4,23 +4,20 @@ A taxi's pings must be read in order: the previous ping's status and clock,
 the previous non-null operator, a running count or a running sum.  A plain
 window ``partitionBy("taxi")`` would put every ping of a taxi into one task,
 and one taxi id (used by many units at once) can carry a large share of the
-feed.  The scan here splits each key into *buckets* that follow the order
-(for example the receive second), so the heavy work is spread over
-``(key, bucket)`` partitions:
-
-1. a window over ``(key, bucket)`` computes each row's in-bucket predecessor
-   and running values;
-2. an aggregate over ``(key, bucket)`` (partial below its shuffle) gives each
-   bucket's last value, last non-null value, total and row count; these
-   summaries (one row per key and bucket, bounded by the time span rather
-   than the ping volume) are scanned per key, giving what precedes each
-   bucket;
-3. a join on ``(key, bucket)`` completes the first row of each bucket.
-
-The bucket column must be non-null and non-decreasing along the order within a
-key, and the order must be total within a key.  ``order`` lists ascending
-expressions (nulls first); to sort a column descending, negate it.  Results
-equal a single window over the key.
+feed.  The scan here cuts the rows where Spark's range partitioning cuts them:
+
+1. :func:`in_order` sorts all rows by key and order over range partitions of
+   about equal size, numbers them, and stores them in the shared checkpoint
+   folder.  A hot key spans as many partitions as it needs, at any size;
+2. a window over ``(key, partition)`` gives each row's predecessor and running
+   values within its partition;
+3. only keys that go on from one partition to the next need more.  What
+   precedes such a piece comes from an aggregate per ``(key, partition)``.
+   There is at most one such piece per partition, so they are broadcast.
+
+The order must be total within a key.  ``order`` lists ascending expressions
+(nulls first); to sort a column descending, negate it.  Results equal a single
+window over the key; a null key is a key like any other.
 """
 
 from __future__ import annotations
@@ -29,12 +26,27 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from fleetlens.session import checkpointed
+
+# Place of a row in the stored order: its partition in the upper bits, then its row.
+PLACE = "__place"
+ROW_BITS = 33
+
+
+def in_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """``df`` stored by ``keys`` and ``order``, with each row's place in column ``PLACE``.
+
+    Several scans can use the stored rows, or a part of them, one after the other.
+    """
+    by = [*keys, *order]
+    rows = df.repartitionByRange(*by).sortWithinPartitions(*by)
+    return checkpointed(rows.withColumn(PLACE, F.monotonically_increasing_id()))
+
 
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
-    bucket: str,
-    order: Sequence[Column | str],
+    order: Sequence[Column | str] | None = None,
     previous: Mapping[str, str] | None = None,
     previous_non_null: Mapping[str, str] | None = None,
     running_sums: Mapping[str, str] | None = None,
@@ -44,8 +56,8 @@ def ordered_scan(
     """Add order-dependent columns per key.
 
     :param keys: columns naming one ordered sequence (e.g. ``["taxi"]``).
-    :param bucket: non-null column, non-decreasing along ``order`` within a key.
-    :param order: total order of the rows of a key, as ascending expressions.
+    :param order: total order of the rows of a key, as ascending expressions; None if ``df``
+        comes from :func:`in_order` with the same keys, and then ``PLACE`` stays.
     :param previous: ``out -> col``: value of ``col`` on the previous row (null on the first).
     :param previous_non_null: ``out -> col``: last non-null ``col`` on an earlier row.
     :param running_sums: ``out -> col``: inclusive running sum of a numeric ``col`` (nulls skipped, 0 before any value).
@@ -55,69 +67,60 @@ def ordered_scan(
     previous = dict(previous or {})
     previous_non_null = dict(previous_non_null or {})
     running_sums = dict(running_sums or {})
-    keys = list(keys)
-    part = [*keys, bucket]
-    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    rows = df if order is None else in_order(df, keys, order)
+    rows = rows.withColumn("__part", F.shiftright(PLACE, ROW_BITS))
 
-    w = Window.partitionBy(*part).orderBy(*order)
+    # Within a partition.
+    w = Window.partitionBy(*keys, "__part").orderBy(PLACE)
     w_before = w.rowsBetween(Window.unboundedPreceding, -1)
     w_upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    tmp: dict[str, Column] = {"__rn": F.row_number().over(w)}
+    inside: dict[str, Column] = {"__rn": F.row_number().over(w)}
     for out, src in previous.items():
-        tmp[f"__ip_{out}"] = F.lag(src).over(w)
+        inside[f"__ip_{out}"] = F.lag(src).over(w)
     for out, src in previous_non_null.items():
-        tmp[f"__in_{out}"] = F.last(src, ignorenulls=True).over(w_before)
+        inside[f"__in_{out}"] = F.last(src, ignorenulls=True).over(w_before)
     for out, src in running_sums.items():
-        tmp[f"__is_{out}"] = F.sum(src).over(w_upto)
-    scanned = df.withColumns(tmp)
-
-    # One summary row per (key, bucket), aggregated from the input rows: the
-    # aggregate is partial below its shuffle, so a hot key sends one row per
-    # bucket and input partition rather than its rows.
-    position = F.struct(*order)
-    bucket_aggs: list[Column] = [F.count(F.lit(1)).alias("__bc")]
+        inside[f"__is_{out}"] = F.sum(src).over(w_upto)
+
+    # What each partition holds of a key: one row per key, and one more per partition it goes on in.
+    held: list[Column] = [F.count(F.lit(1)).alias("__n")]
     if previous:
         last_row = F.struct(*[F.col(src).alias(out) for out, src in previous.items()])
-        bucket_aggs.append(F.max_by(last_row, position).alias("__bl"))
+        held.append(F.max_by(last_row, PLACE).alias("__last"))
     for out, src in previous_non_null.items():
-        bucket_aggs.append(F.max_by(F.col(src), F.when(F.col(src).isNotNull(), position)).alias(f"__bn_{out}"))
+        held.append(F.max_by(F.col(src), F.when(F.col(src).isNotNull(), F.col(PLACE))).alias(f"__last_{out}"))
     for out, src in running_sums.items():
-        bucket_aggs.append(F.sum(src).alias(f"__bs_{out}"))
-    buckets = df.groupBy(*part).agg(*bucket_aggs)
+        held.append(F.sum(src).alias(f"__sum_{out}"))
+    pieces = rows.groupBy(*keys, "__part").agg(*held)
 
-    # Scan the buckets of a key in order.
-    w2 = Window.partitionBy(*keys).orderBy(bucket)
+    # What precedes the pieces of a key, but for its first.
+    w2 = Window.partitionBy(*keys).orderBy("__part")
     w2_before = w2.rowsBetween(Window.unboundedPreceding, -1)
-    summary_cols: list[Column] = [F.lag(F.lit(True)).over(w2).alias("__pb_has")]
+    before: dict[str, Column] = {"__pc": F.sum("__n").over(w2_before)}
     for out in previous:
-        summary_cols.append(F.lag(F.col("__bl")[out]).over(w2).alias(f"__pb_{out}"))
+        before[f"__pb_{out}"] = F.lag(F.col("__last")[out]).over(w2)
     for out in previous_non_null:
-        summary_cols.append(F.last(f"__bn_{out}", ignorenulls=True).over(w2_before).alias(f"__pn_{out}"))
+        before[f"__pn_{out}"] = F.last(f"__last_{out}", ignorenulls=True).over(w2_before)
     for out in running_sums:
-        summary_cols.append(F.coalesce(F.sum(f"__bs_{out}").over(w2_before), F.lit(0)).alias(f"__ps_{out}"))
-    if index_col:
-        summary_cols.append(F.coalesce(F.sum("__bc").over(w2_before), F.lit(0)).alias("__pc"))
-    summary = buckets.select(*part, *summary_cols)
-    internal = [*tmp, *[name for name in summary.columns if name not in part]]
-
-    joined = scanned.join(summary, on=part, how="inner")
-    first_in_bucket = F.col("__rn") == 1
+        before[f"__ps_{out}"] = F.sum(f"__sum_{out}").over(w2_before)
+    at = {k: f"__at_{i}" for i, k in enumerate([*keys, "__part"])}
+    carried = pieces.select(
+        *[F.col(k).alias(name) for k, name in at.items()], *[c.alias(name) for name, c in before.items()]
+    ).where(F.col("__pc").isNotNull())
+
+    same_piece = [F.col(k).eqNullSafe(F.col(name)) for k, name in at.items()]
+    joined = rows.withColumns(inside).join(F.broadcast(carried), same_piece, "left")
+    first_in_piece = F.col("__rn") == 1
     out_cols: dict[str, Column] = {}
     for out in previous:
-        out_cols[out] = F.when(first_in_bucket, F.col(f"__pb_{out}")).otherwise(F.col(f"__ip_{out}"))
+        out_cols[out] = F.when(first_in_piece, F.col(f"__pb_{out}")).otherwise(F.col(f"__ip_{out}"))
     for out in previous_non_null:
         out_cols[out] = F.coalesce(F.col(f"__in_{out}"), F.col(f"__pn_{out}"))
     for out in running_sums:
-        out_cols[out] = F.col(f"__ps_{out}") + F.coalesce(F.col(f"__is_{out}"), F.lit(0))
+        out_cols[out] = F.coalesce(F.col(f"__ps_{out}"), F.lit(0)) + F.coalesce(F.col(f"__is_{out}"), F.lit(0))
     if index_col:
-        out_cols[index_col] = F.col("__pc") + F.col("__rn")
+        out_cols[index_col] = F.coalesce(F.col("__pc"), F.lit(0)) + F.col("__rn")
     if has_previous_col:
-        out_cols[has_previous_col] = (~first_in_bucket) | F.col("__pb_has").isNotNull()
+        out_cols[has_previous_col] = ~first_in_piece | F.col("__pc").isNotNull()
+    internal = ["__part", *inside, *at.values(), *before, *([] if order is None else [PLACE])]
     return joined.withColumns(out_cols).drop(*internal)
-
-
-def second_bucket(ts, seconds: int = 1) -> Column:
-    """Bucket of a timestamp column: whole ``seconds`` since the epoch (long)."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")

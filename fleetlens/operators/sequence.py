@@ -17,15 +17,15 @@ copy differs.  Over the kept rows:
 * ``seq_no`` is the 1-based arrival position of the kept row in its taxi.
 
 The de-duplication shuffles on (taxi, device time) with a partial top-1 below
-the exchange; the ordered scan shuffles on (taxi, receive second), so a taxi
-carrying a large share of the feed is still spread over many tasks.
+the exchange; the ordered scan cuts a taxi that carries a large share of the
+feed into pieces of bounded size.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from fleetlens.operators.ordered import ordered_scan, second_bucket
+from fleetlens.operators.ordered import ordered_scan
 
 DEFAULT_FIRST_GAP_US = 5_000_000
 
@@ -35,9 +35,6 @@ ROW_COLUMNS = (
     "dump_key", "envelope_id", "item_pos", "is_state",
 )
 
-# Smallest bucket value: state rows precede every ping of their taxi.
-_STATE_BUCKET = -(2**62)
-
 
 def arrival_order() -> list[Column]:
     """Total order of a taxi's batch rows: state first, then pings as received.
@@ -85,7 +82,6 @@ def sequence_pings(
     pings: DataFrame,
     state: DataFrame | None = None,
     first_gap_us: int | None = DEFAULT_FIRST_GAP_US,
-    bucket_seconds: int = 1,
 ) -> DataFrame:
     """Kept batch rows with ``held_status``, ``gap_us``, ``seq_no`` and ``is_first``.
 
@@ -93,14 +89,9 @@ def sequence_pings(
     the next state from the sequence; facts use ping rows only.
     """
     kept = first_received(batch_rows(pings, state))
-    kept = kept.withColumn(
-        "__bucket",
-        F.when(F.col("is_state"), F.lit(_STATE_BUCKET)).otherwise(second_bucket("receivedAt", bucket_seconds)),
-    )
     scanned = ordered_scan(
         kept,
         keys=["taxi"],
-        bucket="__bucket",
         order=arrival_order(),
         previous={"__prev_status": "status", "__prev_ts": "timestampUTC"},
         index_col="seq_no",

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from fleetlens.functions.clocks import parse_day_first, seconds_between
 from fleetlens.operators.flatten import kept_pings, quarantined_pings
 from fleetlens.operators.grid import span_grid
-from fleetlens.operators.ordered import ordered_scan, second_bucket
+from fleetlens.operators.ordered import PLACE, in_order, ordered_scan
 from fleetlens.operators.sequence import batch_rows, first_received, sequence_pings
 from fleetlens.plans.common_sql import ALL_PINGS_CTE, ARRIVAL_ORDER, sequence_cte
 from fleetlens.plans.io import stored
@@ -86,10 +86,7 @@ def _arrival_scan(kept: DataFrame, **scan_args) -> DataFrame:
     """Ordered scan of de-duplicated pings per taxi in arrival order."""
     from fleetlens.operators.sequence import arrival_order
 
-    return ordered_scan(
-        kept.withColumn("__bucket", second_bucket("receivedAt")),
-        keys=["taxi"], bucket="__bucket", order=arrival_order(), **scan_args,
-    ).drop("__bucket")
+    return ordered_scan(kept, keys=["taxi"], order=arrival_order(), **scan_args)
 
 
 OPERATOR_SWITCHES_SQL = PINGS + f""",{sequence_cte(with_state=False)},
@@ -111,14 +108,6 @@ def operator_switches(spark: SparkSession, folder: str) -> DataFrame:
     ).select("taxi", "timestampUTC", "from_operator", F.col("operator").alias("to_operator"))
 
 
-def _device_scan(df: DataFrame, order: list[Column], **scan_args) -> DataFrame:
-    """Ordered scan per taxi in device-time order, bucketed by device second."""
-    return ordered_scan(
-        df.withColumn("__bucket", second_bucket("timestampUTC")),
-        keys=["taxi"], bucket="__bucket", order=order, **scan_args,
-    ).drop("__bucket")
-
-
 STATUS_SPELLS_SQL = PINGS + f""",{sequence_cte(with_state=False)},
 marked AS (
   SELECT *, CASE WHEN lag(timestampUTC) OVER w IS NULL OR status IS DISTINCT FROM lag(status) OVER w
@@ -137,15 +126,17 @@ def status_spells(spark: SparkSession, folder: str) -> DataFrame:
 
     Pings are de-duplicated per (taxi, device time) first, so device time is a
     total order.  A run starts where the status differs (null-safe) from the
-    previous ping's; the running count of starts numbers the spells.
+    previous ping's; the running count of starts numbers the spells.  Both
+    scans read the pings as sorted and stored once.
     """
-    kept = first_received(batch_rows(_pings(spark, folder)))
-    scanned = _device_scan(
-        kept, [F.col("timestampUTC")],
+    kept = first_received(batch_rows(_pings(spark, folder))).select("taxi", "timestampUTC", "status")
+    scanned = ordered_scan(
+        in_order(kept, ["taxi"], ["timestampUTC"]), ["taxi"],
         previous={"__prev_status": "status"}, has_previous_col="__has_prev",
     )
     starts = (~F.col("__has_prev") | ~F.col("status").eqNullSafe(F.col("__prev_status"))).cast("long")
-    spells = _device_scan(scanned.withColumn("__start", starts), [F.col("timestampUTC")], running_sums={"__spell": "__start"})
+    marked = scanned.select("taxi", "timestampUTC", "status", PLACE, starts.alias("__start"))
+    spells = ordered_scan(marked, ["taxi"], running_sums={"__spell": "__start"})
     return spells.groupBy("taxi", "__spell").agg(
         F.min("timestampUTC").alias("start_ts"),
         F.max("timestampUTC").alias("end_ts"),
@@ -167,7 +158,7 @@ FROM p WHERE from_ts IS NOT NULL AND epoch_us(to_ts) - epoch_us(from_ts) > 30000
 def offline_gaps(spark: SparkSession, folder: str, threshold_s: float = 300.0) -> DataFrame:
     """Consecutive distinct device times of a taxi more than ``threshold_s`` seconds apart."""
     times = _pings(spark, folder, fields=("taxi", "timestampUTC")).select("taxi", "timestampUTC").distinct()
-    scanned = _device_scan(times, [F.col("timestampUTC")], previous={"from_ts": "timestampUTC"})
+    scanned = ordered_scan(times, ["taxi"], ["timestampUTC"], previous={"from_ts": "timestampUTC"})
     gap_us = F.unix_micros("timestampUTC") - F.unix_micros("from_ts")
     return scanned.where(F.col("from_ts").isNotNull() & (gap_us > F.lit(int(threshold_s * 1_000_000)))).select(
         "taxi", "from_ts", F.col("timestampUTC").alias("to_ts"),
@@ -208,7 +199,7 @@ FROM pings WHERE taxi = (SELECT taxi FROM top)"""
 def taxi_track(spark: SparkSession, folder: str, taxi: str | None = None) -> DataFrame:
     """All pings of one taxi (default: the busiest) ranked in arrival order, repeats included.
 
-    The rank comes from the bucketed ordered scan, so even the busiest taxi is
+    The rank comes from the ordered scan, so even the busiest taxi is
     ranked across many tasks.
     """
     pings = _pings(spark, folder, extra_fields=("lat", "lon"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlens.functions.clocks import seconds_between
 from fleetlens.operators.flatten import kept_pings
-from fleetlens.operators.ordered import ordered_scan, second_bucket
+from fleetlens.operators.ordered import ordered_scan
 from fleetlens.operators.rollup import activity_rollup as rollup_of
 from fleetlens.operators.sequence import sequence_pings
 from fleetlens.plans.common_sql import ALL_PINGS_CTE, rollup_select, sequence_cte
@@ -132,24 +132,20 @@ def dwell_by_permit(enriched: DataFrame) -> DataFrame:
     """Seconds since the same permit's previous ping when both statuses are equal and non-null.
 
     A permit's pings are ordered by device time, then document order, with no
-    de-duplication (a retransmit gives 0).  The ordered scan is bucketed by
-    device second, so a permit shared by many units is spread over tasks.
-    Pings with a null permit number get a null dwell.
+    de-duplication (a retransmit gives 0).  The ordered scan cuts a permit
+    shared by many units into pieces of bounded size.  Pings with a null permit
+    number get a null dwell.
     """
-    order = [F.col(c) for c in ("timestampUTC", "dump_key", "envelope_id", "item_pos")]
-    with_permit = enriched.where(F.col("vdm_vignette").isNotNull()).withColumn("__bucket", second_bucket("timestampUTC"))
     scanned = ordered_scan(
-        with_permit, keys=["vdm_vignette"], bucket="__bucket", order=order,
+        enriched, ["vdm_vignette"], ["timestampUTC", "dump_key", "envelope_id", "item_pos"],
         previous={"__prev_status": "status", "__prev_ts": "timestampUTC"},
-    ).drop("__bucket")
+    )
     dwell = F.when(
-        F.col("status").isNotNull() & (F.col("status") == F.col("__prev_status")),
+        F.col("vdm_vignette").isNotNull() & F.col("status").isNotNull() & (F.col("status") == F.col("__prev_status")),
         seconds_between("__prev_ts", "timestampUTC"),
     )
     cols = ["taxi", "operator", "timestampUTC", "status", "special_need_vehicle", "vdm_vignette"]
-    with_dwell = scanned.select(*cols, dwell.alias("dwell_s"))
-    without = enriched.where(F.col("vdm_vignette").isNull()).select(*cols, F.lit(None).cast("double").alias("dwell_s"))
-    return with_dwell.unionByName(without)
+    return scanned.select(*cols, dwell.alias("dwell_s"))
 
 
 def permit_dwell(spark: SparkSession, folder: str) -> DataFrame:

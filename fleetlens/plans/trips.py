@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fleetlens.functions.clocks import seconds_between
 from fleetlens.operators.flatten import kept_pings
-from fleetlens.operators.ordered import ordered_scan, second_bucket
+from fleetlens.operators.ordered import PLACE, in_order, ordered_scan
 from fleetlens.operators.sequence import first_received
 from fleetlens.plans.common_sql import ALL_PINGS_CTE, sequence_cte
 from fleetlens.session import use_utc
@@ -52,23 +52,17 @@ def distance_km(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
-def _scan(pings: DataFrame, **scan_args) -> DataFrame:
-    return ordered_scan(
-        pings.withColumn("__bucket", second_bucket("timestampUTC")),
-        keys=["taxi"], bucket="__bucket", order=["timestampUTC"], **scan_args,
-    )
-
-
 def trips_of(pings: DataFrame) -> DataFrame:
     """Trips of :func:`located_pings`: maximal runs of occupied pings per taxi in device time."""
-    occupied = _scan(pings, previous={"prev_state": "state", "prev_at": "timestampUTC"}).where("state = 'occupied'")
+    placed = in_order(pings, ["taxi"], ["timestampUTC"])
+    occupied = ordered_scan(placed, ["taxi"], previous={"prev_state": "state", "prev_at": "timestampUTC"}).where("state = 'occupied'")
     goes_on = (F.col("prev_state") == "occupied") & (
         F.unix_micros("timestampUTC") - F.unix_micros("prev_at") <= LONGEST_GAP_US
     )
     starts = occupied.select(
-        "taxi", "timestampUTC", "fix", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("timestampUTC")).alias("start")
+        "taxi", "timestampUTC", "fix", PLACE, F.when(~F.coalesce(goes_on, F.lit(False)), F.col("timestampUTC")).alias("start")
     )
-    rows = _scan(starts, previous_non_null={"open_start": "start", "prev_fix": "fix"}).select(
+    rows = ordered_scan(starts, ["taxi"], previous_non_null={"open_start": "start", "prev_fix": "fix"}).select(
         "taxi", "timestampUTC", "fix", "prev_fix", F.coalesce("start", "open_start").alias("start_ts")
     )
     both = F.col("fix").isNotNull() & (F.col("prev_fix")["at"] >= F.col("start_ts"))
