@@ -26,7 +26,7 @@ Two readers:
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from fleetlens.schemas import PING_CORE_FIELDS, PING_EXTRA_FIELDS, dump_document_schema
 
@@ -54,35 +54,18 @@ def land_dumps(envelopes: DataFrame, root: str) -> None:
     """Write each dump of an envelope table as one JSON document under ``root``.
 
     Envelopes keep ascending ``envelope_id`` order and all their fields;
-    nulls are written as JSON null.  A rerun overwrites only the files of the
-    dumps it lands (dynamic partition overwrite).
+    nulls are written as JSON null.  Envelopes without a dump key are left out.
+    A rerun overwrites only the files of the dumps it lands (dynamic partition
+    overwrite).  Each dump is shuffled once, to the task that writes its file.
     """
+    document = Window.partitionBy("file_key").orderBy("envelope_id")
     body = F.to_json(F.struct("envelope_id", "receivedAt", "items"), {"ignoreNullFields": "false"})
-    first = envelopes.groupBy("dump_key").agg(F.min("envelope_id").alias("first_id"))
-    lines = (
-        envelopes.join(first, "dump_key")
-        .select(
-            "dump_key",
-            F.lit(1).alias("part"),
-            "envelope_id",
-            F.when(F.col("envelope_id") == F.col("first_id"), body).otherwise(F.concat(F.lit(","), body)).alias("value"),
-        )
-    )
-    edges = first.select(
-        "dump_key",
-        F.explode(F.array(F.lit(0), F.lit(2))).alias("part"),
-    ).select(
-        "dump_key", "part", F.lit(None).cast("long").alias("envelope_id"),
-        F.when(F.col("part") == 0, F.lit('{"items":[')).otherwise(F.lit("]}")).alias("value"),
-    )
-    doc = lines.unionByName(edges).withColumn("file_key", file_key("dump_key"))
-    # One file per dump needs one writer per dump; as many partitions as
-    # dumps keeps the number of dumps any one writer gets small.
-    dumps = max(first.count(), 1)
+    opening = F.when(F.row_number().over(document) == 1, f"{OPEN_LINE}\n").otherwise(",")
+    closing = F.when(F.lead(F.lit(True)).over(document).isNull(), f"\n{CLOSE_LINE}").otherwise("")
     (
-        doc.repartition(dumps, "file_key")
-        .sortWithinPartitions("file_key", "part", "envelope_id")
-        .select("file_key", "value")
+        envelopes.where(F.col("dump_key").isNotNull())
+        .select(file_key("dump_key").alias("file_key"), "envelope_id", body.alias("body"))
+        .select("file_key", F.concat(opening, "body", closing).alias("value"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_key")
