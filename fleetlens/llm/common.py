@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from fleetlens.session import shared_dir
+from fleetlens.session import run_dir, shared_dir
 
 # A key group is numbered in this many parts, so that a hot group never meets in one task.
 PARTS = 256
@@ -25,6 +25,13 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a unique number of each row, ``_row``, stored so that every later read sees the same numbers."""
+    path = run_dir(df.sparkSession, "numbered")
+    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def join_rows(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the left side's key columns."""
     renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
@@ -70,7 +77,10 @@ def may_be_among(keys: DataFrame, key: str) -> Column:
     return F.getbit(word, (slot % 64).cast("int")) == 1
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose doc_id is in ``dropped``; most other rows are not shuffled."""
-    suspect = may_be_among(dropped, "doc_id")
-    return docs.where(~suspect).unionByName(join_rows(docs.where(suspect), dropped.select("doc_id"), ["doc_id"], "left_anti"))
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows``, as ``numbered`` returns them, less those whose number is in ``dropped``, and without the number.
+
+    Most rows that stay are not shuffled.
+    """
+    suspect = may_be_among(dropped, "_row")
+    return rows.where(~suspect).unionByName(rows.where(suspect).join(dropped.select("_row"), "_row", "left_anti")).drop("_row")

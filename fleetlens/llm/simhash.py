@@ -16,7 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetlens.llm.common import read_table, settle, without
+from fleetlens.llm.common import numbered, read_table, settle, without
 from fleetlens.llm.components import components, local_links
 
 SEED = 42
@@ -45,14 +45,14 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """doc_id and 64-bit fingerprint of each row."""
+    """Number, doc_id and 64-bit fingerprint of each of the numbered rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = pa.array([fingerprint(t.as_py(), shingle) for t in batch["text"]], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], marks], ["doc_id", "mark"])
+            yield pa.RecordBatch.from_arrays([batch["_row"], batch["doc_id"], marks], ["_row", "doc_id", "mark"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, mark long")
+    return docs.select("_row", F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "_row long, doc_id long, mark long")
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -185,6 +185,20 @@ def near_links(marks: DataFrame, most_bits: int = 3, most_per_key: int = MOST_PE
     return links.distinct()
 
 
+def _groups(rows: DataFrame, shingle: int, most_bits: int) -> DataFrame:
+    """Near-duplicate group of each of the numbered ``rows``: _row, doc_id, mark, and the group's ``first``.
+
+    ``first`` is the row (doc_id, _row) with the smallest id.  Fingerprints are linked as such, so
+    rows that share a doc_id do not join their groups.
+    """
+    marks = settle(fingerprints(rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1))), shingle))
+    nodes = settle(marks.groupBy("mark").agg(F.min(F.struct("doc_id", "_row")).alias("first")))
+    linked = components(near_links(nodes.select("mark", F.col("mark").alias("node")), most_bits))
+    nodes = settle(nodes.join(linked.withColumnRenamed("node", "mark"), "mark", "left").select("mark", F.coalesce("component", "mark").alias("component"), "first"))
+    firsts = settle(nodes.groupBy("component").agg(F.min("first").alias("first")))
+    return marks.join(settle(nodes.drop("first").join(firsts, "component").select("mark", "first")), "mark")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFrame:
     """Fingerprint and component of each row of ``docs`` (doc_id, text).
 
@@ -192,11 +206,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> Da
     at most ``most_bits`` bits.  Documents without words, null texts too, have fingerprint zero and
     are linked like any other.  Rows with a null doc_id count as id -1.
     """
-    marks = settle(fingerprints(docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1))), shingle))
-    nodes = settle(marks.groupBy("mark").agg(F.min("doc_id").alias("node")))
-    linked = components(near_links(nodes, most_bits))
-    groups = settle(nodes.join(linked, "node", "left").select("mark", F.coalesce("component", "node").alias("component_id")))
-    return marks.join(groups, "mark").select("doc_id", F.lpad(F.lower(F.hex("mark")), 16, "0").alias("fingerprint"), "component_id")
+    groups = _groups(docs.withColumn("_row", F.monotonically_increasing_id()), shingle, most_bits)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("mark")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,5 +217,5 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id."""
-    found = near_duplicates(docs)
-    return without(docs, settle(found.where("doc_id <> component_id").select("doc_id")))
+    rows = numbered(docs)
+    return without(rows, settle(_groups(rows, 3, 3).where("_row <> first._row").select("_row")))

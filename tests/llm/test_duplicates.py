@@ -155,6 +155,28 @@ def test_exact_copies_go_and_columns_stay(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, x in exact_expected(texts).items() if x[2])
 
 
+def test_rows_that_share_an_id_are_told_apart(spark):
+    """Repeated rows, different texts under one id, and several rows without an id."""
+    a, b, c, d = (" ".join(words(seed, 60)) for seed in (21, 22, 23, 24))
+    docs = table(spark, [(5, a), (5, a), (5, b), (6, b), (7, c), (7, d), (None, c + " more"), (None, "one"), (None, "two"), (None, "two")])
+    groups = sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in exact_groups(docs).collect())
+    assert groups == sorted([
+        (5, 5, 2, True), (5, 5, 2, False), (5, 5, 2, True), (6, 5, 2, False), (7, 7, 1, True), (7, 7, 1, True),
+        (0, 0, 1, True), (0, 0, 1, True), (0, 0, 2, True), (0, 0, 2, False),
+    ])
+    kept = sorted(r.text for r in drop_exact_copies(docs).collect())
+    assert kept == sorted([a, b, c, d, c + " more", "one", "two"])
+    assert sorted(r.text for r in keep_one_of_each(docs.where("text not like '% more'")).collect()) == sorted([a, b, c, d, "one", "two"])
+
+
+def test_groups_that_share_an_id_stay_apart(spark):
+    a, b = (" ".join(words(seed, 60)) for seed in (21, 22))
+    docs = table(spark, [(5, a), (5, b), (3, a.upper()), (9, b.upper())])
+    got = sorted((r.doc_id, r.component_id) for r in near_duplicates(docs).collect())
+    assert got == [(3, 3), (5, 3), (5, 5), (9, 5)]
+    assert sorted(r.doc_id for r in keep_one_of_each(docs).collect()) == [3, 5]
+
+
 def lines_expected(texts, window=3):
     seen, out = set(), {}
     for i, t in sorted(texts, key=lambda x: x[0]):
