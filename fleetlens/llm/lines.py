@@ -1,64 +1,88 @@
 """Removing passages that repeat across documents, by windows of three consecutive lines.
 
-Every run of three lines is hashed.  A window that occurs more than once in the corpus stays where it
+Texts are cut into lines at line feeds and, as repeated passages often start or end within a long
+line, at the ends of sentences and clauses too.  Every run of three lines is hashed.  A window that occurs more than once in the corpus stays where it
 comes first, by doc_id and line, and the lines that its later occurrences cover are removed.
 Windows overlap, so a long repeated passage goes whole, however it is placed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from fleetlens.llm.common import join_rows, may_be_among, read_table, settle
 
 WINDOW = 3  # lines
 
+# A clause ends at a mark, or before a conjunction, if a stretch without marks comes before it.  So
+# cuts depend on the nearest characters only and fall alike in every copy of a passage, and windows
+# are not made of a few short words.  The checks of one character come first, as most places fail them.
+STRETCH = r"[^.,;:!?\n]"
+LINE_ENDS = (
+    r"(?<=[ \n])(?:(?<=\n)"
+    rf"|(?<=[.,;:!?] )(?<={STRETCH}{{12}}[.,;:!?] )"
+    rf"|(?=(?:and|or|but|that|which|who|when|while|because|if) )(?<={STRETCH}{{30}} ))"
+)
+
+
+def cut(text: str = "text") -> Column:
+    """Lines of a text, each with the line feed or blank that ends it."""
+    return F.split(text, LINE_ENDS)
+
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Merged line spans (start, end) that later occurrences of windows cover, as ``spans`` by doc_id."""
-    rows = docs.where(F.col("text").isNotNull()).select("doc_id", F.transform(F.split("text", "\n"), lambda x: F.xxhash64(F.trim(x))).alias("lines"))
+    """Merged line spans (start, end) that later occurrences of windows cover, as ``spans`` by doc_id and text_hash."""
+    bare = lambda line: F.trim(F.when(line.endswith("\n"), F.left(line, F.length(line) - 1)).otherwise(line))
+    rows = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(cut(), lambda x: F.xxhash64(bare(x))).alias("lines"))
     run = lambda i: F.slice("lines", i + 1, F.lit(window))
     key = lambda i: F.struct(i.alias("line"), F.xxhash64(run(i)).alias("h"), F.hash(run(i)).alias("h2"))
     starts = F.sequence(F.lit(0), F.size("lines") - window)
-    windows = settle(rows.where(F.size("lines") >= window).select("doc_id", F.inline(F.transform(starts, key))))
-    first = windows.groupBy("h", "h2").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
+    windows = settle(rows.where(F.size("lines") >= window).select("doc_id", "text_hash", F.inline(F.transform(starts, key))))
+    first = windows.groupBy("h", "h2").agg(F.min(F.struct("doc_id", "text_hash", "line")).alias("first"), F.count("*").alias("n"))
     repeated = settle(first.where("n > 1").drop("n"))
-    later = windows.join(repeated, ["h", "h2"]).where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line").distinct()
+    later = windows.join(repeated, ["h", "h2"]).where(F.struct("doc_id", "text_hash", "line") > F.col("first")).select("doc_id", "text_hash", "line").distinct()
 
-    in_order = Window.partitionBy("doc_id").orderBy("line")
+    in_order = Window.partitionBy("doc_id", "text_hash").orderBy("line")
     apart = F.coalesce(F.col("line") > F.lag("line").over(in_order) + window, F.lit(True))
     spans = later.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(in_order))
-    spans = spans.groupBy("doc_id", "span").agg(F.min("line").alias("start"), (F.max("line") + window).alias("end"))
-    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    spans = spans.groupBy("doc_id", "text_hash", "span").agg(F.min("line").alias("start"), (F.max("line") + window).alias("end"))
+    return spans.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` (doc_id, text and any others) without later copies of ``window``-line passages.
 
     Lines are compared without the blanks around them.  A text of fewer lines, an empty one and a
-    null one stay as they are.  Rows that share a doc_id are one document and lose the same lines.
+    null one stay as they are.  Equal rows are one document and lose the same lines.  Where a passage
+    goes, a line feed stays between what is left if there was one on either side of the passage.
     Adds n_lines and n_removed.
     """
-    spans = settle(repeated_spans(docs, window).withColumnRenamed("spans", "_spans"))
-    lines = F.split(F.col("text"), "\n")
-    count = F.when(F.col("text").isNull(), 0).otherwise(F.size(lines))
-    touched = may_be_among(spans, "doc_id")
+    spans = settle(repeated_spans(docs, window).withColumnsRenamed({"spans": "_spans", "text_hash": "_text_hash"}))
+    count = F.when(F.col("text").isNull(), 0).otherwise(F.size(cut()))
+    touched = may_be_among(spans, "_text_hash")
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
 
     def before(k):
-        """Lines between span k - 1 and span k."""
+        """Text between span k - 1 and span k, ended as the lines around span k require."""
         start = F.when(k > 0, F.get("_spans", k - 1).end).otherwise(0)
         end = F.coalesce(F.get("_spans", k).start, F.size("_lines"))
-        return F.slice("_lines", start + 1, F.greatest(end - start, F.lit(0)))
+        left = F.array_join(F.slice("_lines", start + 1, F.greatest(end - start, F.lit(0))), "")
+        behind = F.get("_spans", k).end
+        bare = F.regexp_replace(left, r"[ \n]\z", "")
+        feed = F.get("_lines", behind - 1).endswith("\n") & ~left.endswith("\n")
+        return F.when(behind.isNull() | (left == ""), left).when(behind == F.size("_lines"), bare).when(feed, F.concat(bare, F.lit("\n"))).otherwise(left)
 
     hit = F.col("_spans").isNotNull() & F.col("text").isNotNull()
-    left = F.flatten(F.transform(F.sequence(F.lit(0), F.size("_spans")), before))
-    changed = join_rows(docs.where(touched), spans, ["doc_id"], "left").withColumn("_lines", lines)
+    left = F.array_join(F.transform(F.sequence(F.lit(0), F.size("_spans")), before), "")
+    gone = F.aggregate("_spans", F.lit(0), lambda n, x: n + x.end - x.start)
+    changed = join_rows(hashed.where(touched), spans, ["doc_id", "_text_hash"], "left").withColumn("_lines", cut())
     changed = changed.withColumn("_left", F.when(hit, left)).withColumns({
-        "n_lines": count,
-        "n_removed": F.when(hit, F.size("_lines") - F.size("_left")).otherwise(0),
-        "text": F.when(hit, F.array_join("_left", "\n")).otherwise(F.col("text")),
-    }).drop("_spans", "_lines", "_left")
-    return docs.where(~touched).withColumns({"n_lines": count, "n_removed": F.lit(0)}).unionByName(changed)
+        "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")),
+        "n_removed": F.when(hit, gone).otherwise(0),
+        "text": F.when(hit, F.col("_left")).otherwise(F.col("text")),
+    }).drop("_spans", "_lines", "_left", "_text_hash")
+    rest = hashed.where(~touched).withColumns({"n_lines": count, "n_removed": F.lit(0)}).drop("_text_hash")
+    return rest.unionByName(changed)
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:

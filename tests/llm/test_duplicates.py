@@ -204,6 +204,25 @@ def test_repeated_passages_match_brute_force(spark):
     assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in got.collect()} == lines_expected(texts)
 
 
+def test_passages_that_start_within_a_line_go(spark):
+    passage = "the harbour was closed for the winter, the boats lay on the shingle. Nobody had painted them since the war, and the ropes had gone green."
+    docs = table(spark, [
+        (1, f"A first text has it here: {passage} Then it goes on."),
+        (2, f"Another one begins in its own way. {passage}\nA new line follows."),
+        (3, f"This text ends with the passage, which is all: {passage}"),
+        (4, "Red, white, and blue, red, white, and blue, red, white, and blue."),
+        (4, f"Another text under the same id. {passage} It goes on too."),
+    ])
+    got = sorted((r.doc_id, r.text) for r in drop_repeated_passages(docs).collect())
+    assert got == [
+        (1, f"A first text has it here: {passage} Then it goes on."),
+        (2, "Another one begins in its own way.\nA new line follows."),
+        (3, "This text ends with the passage, which is all:"),
+        (4, "Another text under the same id. It goes on too."),
+        (4, "Red, white, and blue, red, white, and blue, red, white, and blue."),
+    ]
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     centers = rng.standard_normal((40, 16))
