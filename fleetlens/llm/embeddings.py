@@ -1,9 +1,10 @@
 """Near-duplicate vectors by sorted projection passes.
 
-Each pass hashes a vector to the signs of its projections on random directions, most significant
-first, and sorts all vectors by these bits.  Vectors that point the same way come close together, so
-each is compared with a bounded window of neighbours, by cosine in double precision.  A few passes
-with other directions find what one misses.  The verified pairs of all passes are united into
+Each pass hashes a vector, less the mean of all, to the signs of its projections on random
+directions, most significant first, and sorts all vectors by these bits.  Vectors that point the same way come close together, so
+each is compared with a bounded window of neighbours, by cosine in double precision.  Passes
+with other directions find what one misses; they go on, some at a time, until a whole round of them
+joins no more components, so large and crowded tables get more.  The verified pairs of all passes are united into
 components, within which links are then counted exactly.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from fleetlens.llm.common import number_within, read_table, settle
 from fleetlens.llm.components import components, local_links
 
-PASSES = 8
+PASSES = 8  # in a round
 WINDOW = 1024  # neighbours on each side at least half of this
 BLOCK = 1024  # members of a component that are compared with each other at once
 
@@ -31,15 +32,37 @@ def _vectors(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _projected(passes: int, seed: int):
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count and sum of the unit vectors of each length in a partition."""
+    sums: dict[int, tuple[int, np.ndarray]] = {}
+    for batch in batches:
+        sizes = batch["vector"].value_lengths().to_numpy(zero_copy_only=False)
+        for size in np.unique(sizes).tolist():
+            rows = _vectors(batch.filter(pa.array(sizes == size))["vector"])
+            n, total = sums.get(size, (0, 0.0))
+            sums[size] = n + len(rows), total + rows.sum(axis=0)
+    if sums:
+        yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in sums.values()]), pa.array([x.tolist() for _, x in sums.values()])], ["n", "total"])
+
+
+def _means(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """Mean of the unit vectors of each length."""
+    sums: dict[int, tuple[int, np.ndarray]] = {}
+    for row in vectors.select("vector").mapInArrow(_sums, "n long, total array<double>").toLocalIterator():
+        n, total = sums.get(len(row.total), (0, 0.0))
+        sums[len(row.total)] = n + row.n, total + np.array(row.total)
+    return {size: total / n for size, (n, total) in sums.items()}
+
+
+def _projected(turns: range, seed: int, means: dict[int, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = (1 << np.arange(62, -1, -1)).astype(np.int64)
         for batch in batches:
             sizes = batch["vector"].value_lengths().to_numpy(zero_copy_only=False)
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
-                rows = _vectors(part["vector"])
-                for turn in range(passes):
+                rows = _vectors(part["vector"]) - means[int(size)]
+                for turn in turns:
                     directions = np.random.default_rng([seed, turn, int(size)]).standard_normal((int(size), 63))
                     order = (rows @ directions > 0) @ weights
                     yield pa.RecordBatch.from_arrays(
@@ -97,7 +120,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, passes: int = PASSES,
 
     Vectors are compared with those of the same length.  Null, empty and zero vectors and those with
     null or non-finite components link with nothing.  Equal vectors are compared once, for all.
-    ``n_links`` counts the other vectors of the component with a cosine of ``least`` or more.
+    Rounds of ``passes`` passes are made until one joins nothing.  ``n_links`` counts the other vectors of the component with a cosine of ``least`` or more.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -105,10 +128,17 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, passes: int = PASSES,
     rows = rows.withColumn("vector", F.when(sound, F.transform("vector", lambda x: x + 0.0)))
     distinct = settle(rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
-    projected = distinct.select("node", "vector").mapInArrow(_projected(passes, seed), "turn int, place long, node long, vector array<double>")
-    projected = settle(projected)
-    ordered = projected.repartitionByRange("turn", "place", "node").sortWithinPartitions("turn", "place", "node")
-    groups = settle(components(ordered.mapInArrow(_windows(least, window), "a long, b long")))
+    means, joined, start, groups = _means(distinct), 0, 0, None
+    while True:
+        run = _projected(range(start, start + passes), seed, means)
+        projected = settle(distinct.select("node", "vector").mapInArrow(run, "turn int, place long, node long, vector array<double>"))
+        ordered = projected.repartitionByRange("turn", "place", "node").sortWithinPartitions("turn", "place", "node")
+        links = ordered.mapInArrow(_windows(least, window), "a long, b long")
+        groups = settle(components(links if groups is None else links.union(groups)))
+        before, joined = joined, groups.where("node <> component").count()
+        if joined == before:
+            break
+        start += passes
 
     members = number_within(distinct.join(groups, "node"), ["component"], "node", "rank").withColumn("block", F.floor(F.col("rank") / BLOCK))
     blocks = members.groupBy("component").agg((F.max("block") + 1).alias("blocks"))

@@ -241,6 +241,19 @@ def test_near_vectors_match_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got.collect()} == expected
 
 
+def test_pairs_in_a_crowded_cone_are_found(spark):
+    """Pairs at a cosine of about 0.96 among vectors that all point much the same way."""
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    rows = unit(2 * unit(rng.standard_normal(64)) + unit(rng.standard_normal((4000, 64))))
+    twins = unit(rows[:400] + 0.29 * unit(rng.standard_normal((400, 64))))
+    table = [(i, x.tolist()) for i, x in enumerate(np.concatenate((rows, twins)))]
+    got = {r.vec_id: r.component_id for r in near_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>"), window=64).collect()}
+    pairs = [i for i in range(400) if rows[i] @ twins[i] >= 0.95]
+    assert len(pairs) > 300
+    assert sum(got[i] == got[4000 + i] for i in pairs) >= 0.99 * len(pairs)
+
+
 def test_empty_tables(spark):
     empty = table(spark, [])
     for job in (near_duplicates, exact_groups, drop_repeated_passages, keep_one_of_each, drop_exact_copies):
