@@ -10,6 +10,8 @@ A gap is credited whole to the minute in which its closing ping arrived.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, functions as F
 
 ROLLUP_COLUMNS = (
@@ -25,11 +27,12 @@ def rollup_rows(sequenced: DataFrame) -> DataFrame:
     )
 
 
-def activity_rollup(sequenced: DataFrame, grain: str = "minute", time_col: str = "minute") -> DataFrame:
-    """Roll sequenced pings up to ``grain`` (``minute`` or ``hour``) of the receive time."""
+def activity_rollup(sequenced: DataFrame, grain: str = "minute", time_col: str = "minute", by: Sequence[str] = ()) -> DataFrame:
+    """Roll sequenced pings up to ``grain`` (``minute`` or ``hour``) of the receive time, and per ``by``."""
     return (
         rollup_rows(sequenced)
         .groupBy(
+            *by,
             "taxi",
             F.date_trunc(grain, "receivedAt").alias(time_col),
             F.col("held_status").alias("status"),

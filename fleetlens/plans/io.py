@@ -32,11 +32,11 @@ def remove(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a table write at ``path`` committed (its ``_SUCCESS`` marker exists)."""
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
 def slot_name(dump_key: str) -> str:
     """Colon-free name of a dump key for paths: ``2026-03-02T07-10-00.000Z``."""
     return dump_key.replace(":", "-")
+
+
+def key_of_slot(slot: str) -> str:
+    """Inverse of :func:`slot_name`."""
+    return slot[:11] + slot[11:].replace("-", ":")

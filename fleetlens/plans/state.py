@@ -1,41 +1,39 @@
-"""Carried state and the incremental rollup: dump after dump, threading state.
-
-The feed delivers a dump every ten minutes.  Each is seeded with the stored
-last-connection state, rolled up, and leaves facts and a new state.  Here that
-is a fold over dumps in ascending ``dump_key``, each step a distributed Spark
-job over one dump's pings plus the (small) state:
-
-* outputs go to ``<work>/<output>/slot=<slot>`` (the colon-free dump key): the
-  ``facts``, and on request the pings that no fact counts (``left_out``); a
-  step overwrites only its own slot, also with no rows;
-* the state after each dump is a new table version ``<work>/state/after=<slot>``,
-  read back by the next step, which also keeps the lineage short;
-* every finished output and state version is marked, so a stopped run resumes
-  at the first unfinished dump, and a rerun of a finished dump starts from the
-  same entering state.
-
-Dumps must be processed in order because each step's state feeds the next;
-within a step all work is partitioned.
+"""Carried state and the incremental rollup: many dumps in one job, threading state.
+
+The feed delivers a dump every ten minutes.  Each is sequenced behind the
+stored last-connection state, rolled up, and leaves facts and a changed state.
+A run takes all dumps that are due and processes them together
+(:mod:`fleetlens.operators.carry`), however many there are.  Below its work
+folder lie:
+
+* ``facts/slot=<slot>`` per dump (the slot is the colon-free dump key), and on
+  request the pings that no fact counts (``left_out``); a run overwrites only
+  the slots that it processes;
+* ``state/slot=<slot>``: the taxis that had pings in this dump, each with the
+  rows that it left.  From time to time the whole state is stored as
+  ``base/after=<slot>``, so that reading the state stays cheap;
+* ``ledger``: which dumps are finished, and what each was built from.  A
+  stopped run resumes at its first unfinished dump, and a dump that arrives
+  late or corrected makes the next run redo the dumps behind it.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlens.functions.clocks import seconds_between
+from fleetlens.operators import carry
 from fleetlens.operators.flatten import explode_pings, kept_pings
 from fleetlens.operators.rollup import ROLLUP_COLUMNS, activity_rollup as rollup_of
 from fleetlens.operators.sequence import next_state, sequence_pings
 from fleetlens.operators.upsert import latest_per_key, upsert
 from fleetlens.plans.common_sql import ALL_PINGS_CTE, sequence_cte
-from fleetlens.plans.io import remove, slot_name, stored
-from fleetlens.plans.progress import Progress
-from fleetlens.schemas import STATE_SCHEMA
+from fleetlens.plans.io import path_exists, slot_name, stored
+from fleetlens.plans.ledger import Ledger, version_of
 from fleetlens.session import run_dir, use_utc
 from fleetlens.sources.tables import read_envelopes, read_state
 
@@ -45,9 +43,16 @@ FACT_SCHEMA = (
     "dump_key string, taxi string, minute timestamp, status string, operator string, ping_count bigint, "
     "gap_min_us bigint, gap_max_us bigint, gap_sum_us bigint, gap_first_us bigint, slot string"
 )
+FACT_KEY = ("dump_key", "taxi", "minute", "status", "operator")
+REPAIR_SCHEMA = (
+    "dump_key string, taxi string, minute timestamp, status string, operator string, change string, ping_count bigint, "
+    "gap_min_us bigint, gap_max_us bigint, gap_sum_us bigint, gap_first_us bigint"
+)
 LEFT_OUT_SCHEMA = (
     "dump_key string, envelope_id bigint, item_pos int, taxi string, timestampUTC timestamp, reason string, slot string"
 )
+# The whole state is stored again after this many dumps: a day of the feed.
+DUMPS_PER_BASE = 144
 
 
 def dump_keys(envelopes: DataFrame) -> list[str]:
@@ -55,100 +60,138 @@ def dump_keys(envelopes: DataFrame) -> list[str]:
     return [r["dump_key"] for r in envelopes.select("dump_key").distinct().orderBy("dump_key").collect()]
 
 
-def state_after(spark: SparkSession, work_dir: str, slot: str) -> DataFrame:
-    """The state version written after the dump of ``slot``."""
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{work_dir}/state/after={slot}")
+def dump_contents(envelopes: DataFrame) -> dict[str, str]:
+    """A digest of each dump's envelopes, whatever order they are stored in."""
+    envelope = F.to_json(F.struct("envelope_id", "receivedAt", "items"))
+    digest = F.concat_ws(":", F.count(F.lit(1)), F.sum(F.xxhash64(envelope).cast("decimal(20,0)")))
+    return {r["dump_key"]: r["content"] for r in envelopes.groupBy("dump_key").agg(digest.alias("content")).collect()}
 
 
-def rollup_dump(
-    pings: DataFrame,
-    state: DataFrame | None,
-    dump_key: str,
-    carry_status: str = "held",
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """One step: (facts, next state, sequenced rows) for ``dump_key`` seeded with ``state``.
+def _slots(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).where(F.col("taxi").isNotNull())
+
 
-    ``pings`` are valid pings (any dumps); only those of ``dump_key`` are used.
+def _replace_slots(rows: DataFrame, slots: Sequence[str], path: str) -> None:
+    """Store ``rows`` below ``path`` in place of what ``slots`` held.
+
+    Each slot also gets a row without a taxi, so that a dump that has no rows any more loses its old ones.
     """
-    seq = sequence_pings(pings.where(F.col("dump_key") == F.lit(dump_key)), state)
-    facts = rollup_of(seq).select(F.lit(dump_key).alias("dump_key"), *ROLLUP_COLUMNS)
-    return facts, next_state(seq, state, carry_status), seq
+    marks = rows.sparkSession.createDataFrame([(slot,) for slot in slots], "slot string")
+    (
+        rows.unionByName(marks, allowMissingColumns=True)
+        .hint("rebalance", "slot")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("slot")
+        .parquet(path)
+    )
 
 
-def left_out_pings(pings: DataFrame, sequenced: DataFrame, state: DataFrame) -> DataFrame:
-    """Valid pings of one dump that no fact counts, with the reason.
+def _slot() -> F.Column:
+    return F.regexp_replace("dump_key", ":", "-").alias("slot")
 
-    ``state_repeat``: the entering state holds their taxi and device time;
-    ``repeat``: an earlier ping of the dump does; ``ungrouped``: their held
-    status or operator is null.
+
+def _state_by_taxi(spark: SparkSession, work_dir: str, ledger: Ledger, before: str | None = None) -> DataFrame:
+    """The state ahead of the dump ``before`` (or the newest): taxi, rows, and whether the taxi was silent in the last dump.
+
+    The newest whole state, with every taxi replaced that has changed since.
     """
-    kept = sequenced.where(~F.col("is_state")).select(
+    base, last = ledger.newest_base(before), ledger.newest(before)
+    whole = spark.read.schema(f"taxi string, slot string, rows {carry.ROWS}").parquet(f"{work_dir}/base/after={base or 'start'}")
+    if last and last > base:
+        changes = _slots(spark, f"{work_dir}/state", f"taxi string, rows {carry.ROWS}, slot string")
+        whole = whole.unionByName(changes.where((F.col("slot") > base) & (F.col("slot") <= last)))
+    latest = whole.groupBy("taxi").agg(F.max("slot").alias("slot"), F.max_by("rows", "slot").alias("rows"))
+    busy = ledger.newest(before, with_pings=True)
+    return latest.withColumn("silent", F.col("slot") < F.lit(busy or ""))
+
+
+def left_out_pings(pings: DataFrame, sequenced: DataFrame, carried: DataFrame) -> DataFrame:
+    """Valid pings that no fact counts, with the reason.
+
+    ``state_repeat``: the state entering their dump holds their taxi and device time;
+    ``repeat``: an earlier ping of the dump does; ``ungrouped``: their held status or operator is null.
+    """
+    kept = sequenced.select(
         "envelope_id", "item_pos", (F.col("held_status").isNull() | F.col("operator").isNull()).alias("ungrouped")
     )
-    known = state.select("taxi", "timestampUTC").distinct().withColumn("in_state", F.lit(True))
+    in_state = F.array_contains("seen", F.unix_micros("timestampUTC"))
     return (
         pings.join(kept, ["envelope_id", "item_pos"], "left")
         .where(F.coalesce("ungrouped", F.lit(True)))
-        .join(known, ["taxi", "timestampUTC"], "left")
+        .join(carried.select("dump_key", "taxi", "seen"), ["dump_key", "taxi"], "left")
         .select(
             "dump_key", "envelope_id", "item_pos", "taxi", "timestampUTC",
-            F.when(F.col("ungrouped"), "ungrouped").when(F.col("in_state"), "state_repeat").otherwise("repeat").alias("reason"),
+            F.when(F.col("ungrouped"), "ungrouped").when(in_state, "state_repeat").otherwise("repeat").alias("reason"),
         )
     )
 
 
-def stage_pings(envelopes: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """The valid pings of the dumps from the first to the last of ``keys``, partitioned by slot.
-
-    Written once per run into the fresh folder ``path`` (so a rerun sees the
-    input it is given), after which each step reads only its own slot's
-    partition instead of re-reading and re-validating the envelopes.  The key
-    range (rather than a list of every key) is pushed to the scan.
-    """
-    pings = kept_pings(envelopes.where(F.col("dump_key").between(min(keys), max(keys)))).withColumn(
-        "slot", F.regexp_replace("dump_key", ":", "-")
-    )
-    pings.write.partitionBy("slot").parquet(path)
-    return envelopes.sparkSession.read.schema(pings.schema).parquet(path)
-
-
-def pings_of_slot(pings: DataFrame, dump_key: str) -> DataFrame:
-    """Pings of one dump, pruned to its slot partition when ``pings`` is staged."""
-    if "slot" in pings.columns:
-        pings = pings.where(F.col("slot") == F.lit(slot_name(dump_key)))
-    return pings.where(F.col("dump_key") == F.lit(dump_key))
-
-
-def process_dump(
-    spark: SparkSession,
-    pings: DataFrame,
-    initial_state: DataFrame,
-    work_dir: str,
-    dump_key: str,
-    progress: Progress,
-    carry_status: str = "held",
-    outputs: Sequence[str] = ("facts",),
+def _process(
+    spark: SparkSession, envelopes: DataFrame, work_dir: str, ledger: Ledger, due: dict[str, dict], carry_status: str
 ) -> None:
-    """One idempotent step: the ``outputs`` of ``dump_key``, then the state it leaves.
+    """Process the dumps ``due`` (key: entry), with no other processed dump between them, in one job.
 
-    A dump without valid pings stores no rows and passes the state on as it is.
+    They count as unfinished until everything is stored.
+    """
+    slots = [slot_name(key) for key in due]
+    if any(ledger.dumps.pop(slot, None) for slot in slots):
+        ledger.save()
+    pings = kept_pings(envelopes.where(F.col("dump_key").between(min(due), max(due))))
+    kept = carry.first_of_dumps(pings)
+    busy = dump_keys(kept)
+    before = _state_by_taxi(spark, work_dir, ledger, min(due))
+    tails = carry.last_pings(kept, before)
+    carried = carry.carry_rows(tails, before, busy, carry_status).withColumn("slot", _slot())
+    _replace_slots(carried, slots, f"{work_dir}/state")
+    carried = _slots(spark, f"{work_dir}/state", f"{carry.CARRIED_SCHEMA}, slot string").where(F.col("slot").between(min(slots), max(slots)))
+    sequenced = carry.sequence_dumps(kept, carried)
+    for output in sorted({output for entry in due.values() for output in entry["outputs"]}):
+        keys = [key for key, entry in due.items() if output in entry["outputs"]]
+        rows = rollup_of(sequenced, by=["dump_key"]) if output == "facts" else left_out_pings(pings, sequenced, carried)
+        rows = rows.where(F.col("dump_key") >= min(keys)).withColumn("slot", _slot())
+        _replace_slots(rows, [slot_name(key) for key in keys], f"{work_dir}/{output}")
+    for key, entry in due.items():
+        ledger.dumps[slot_name(key)] = entry | {"pings": key in busy}
+    ledger.save()
+    _store_base(spark, work_dir, ledger, max(slots))
+
+
+def _store_base(spark: SparkSession, work_dir: str, ledger: Ledger, slot: str) -> None:
+    """Store the whole state after ``slot`` if many dumps have changed it since it was last stored."""
+    base = ledger.newest_base()
+    if slot != ledger.newest() or sum(s > base for s in ledger.dumps) < DUMPS_PER_BASE:
+        return
+    _state_by_taxi(spark, work_dir, ledger).drop("silent").write.mode("overwrite").parquet(f"{work_dir}/base/after={slot}")
+    ledger.bases[slot] = ledger.dumps[slot]["version"]
+    ledger.save()
+
+
+def _due(
+    ledger: Ledger, found: dict[str, str], carry_status: str, first: str | None, replay: bool, outputs: Sequence[str], after: str | None
+) -> list[dict[str, dict]]:
+    """Which of the dumps ``found`` (key: content) to process, with their new entries.
+
+    Each group has no other processed dump between its dumps.
     """
-    slot, before = slot_name(dump_key), progress.newest("state", before=dump_key)
-    state = initial_state if before is None else state_after(spark, work_dir, before)
-    own = pings_of_slot(pings, dump_key)
-    facts, new_state, seq = rollup_dump(own, state, dump_key, carry_status)
-    seq.persist(StorageLevel.MEMORY_AND_DISK)
-    tables = {"facts": facts, "left_out": left_out_pings(own, seq, state)}
-    for output in outputs:
-        progress.begin(output, dump_key)
-        tables[output].write.mode("overwrite").parquet(f"{work_dir}/{output}/slot={slot}")
-        progress.finish(output, dump_key)
-    if seq.where(~F.col("is_state")).isEmpty():
-        new_state = latest_per_key(state.select(*STATE_COLUMNS), ["taxi", "operator"], F.struct("timestampUTC", "status"))
-    progress.begin("state", dump_key)
-    new_state.select(*STATE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{work_dir}/state/after={slot}")
-    progress.finish("state", dump_key)
-    seq.unpersist()
+    keys = {slot_name(key): key for key in found}
+    origin, group, due = ledger.dumps[after]["version"] if after else "", 0, {}
+    for slot in sorted(keys.keys() | {s for s in ledger.dumps if after is None or s > after}):
+        entry, key = ledger.dumps.get(slot), keys.get(slot)
+        if key is None:
+            if slot < max(keys, default="") and entry["origin"] != origin:
+                logging.getLogger(__name__).warning("dump %s is outdated, but not in the table", slot)
+            origin, group = entry["version"], group + 1
+            continue
+        wanted = set() if first is not None and key < first else set(outputs)
+        version = version_of(key, f"{found[key]} {carry_status}", origin)
+        finished = set(entry["outputs"]) if entry and entry["version"] == version else None
+        if finished is not None and wanted <= finished and not (replay and wanted):
+            group += 1
+        else:
+            due.setdefault(group, {})[key] = {"version": version, "origin": origin, "outputs": sorted(wanted | (finished or set()))}
+        origin = version
+    return list(due.values())
 
 
 def run_incremental(
@@ -159,38 +202,41 @@ def run_incremental(
     carry_status: str = "held",
     first: str | None = None,
     last: str | None = None,
-    rerun: Sequence[str] = (),
     replay: bool = False,
     only_newer: bool = False,
     outputs: Sequence[str] = ("facts",),
+    arrived: Sequence[str] = (),
+    before_writing: Callable[[list[str]], None] | None = None,
 ) -> list[str]:
-    """Fold the dumps up to ``last`` in order, writing ``outputs`` from ``first`` on.
+    """Process the dumps up to ``last`` in order, storing ``outputs`` from ``first`` on.
 
     Returns the dump keys this run processed.  Dumps before ``first`` only
-    advance the state.  Finished dumps are skipped unless listed in ``rerun``,
-    or from ``first`` on with ``replay``.  With ``only_newer``, dumps that are
-    not newer than the newest state are left alone even if unfinished.
+    advance the state.  A dump is left alone if it is finished and neither it
+    nor a dump before it has changed, unless it lies from ``first`` on and
+    ``replay`` is set.  With ``only_newer``, dumps that are not newer than the
+    newest processed one are not looked at.  ``arrived`` names dumps that may
+    have no envelopes.  The first run starts from ``initial_state``.
+    ``before_writing`` is called with the keys of the dumps that are due.
     """
     use_utc(spark)
-    progress = Progress(spark, work_dir)
-    newest = progress.newest("state") if only_newer else None
-    todo = {}
-    for key in dump_keys(envelopes):
-        if last is not None and key > last or newest is not None and slot_name(key) <= newest:
-            continue
-        wanted = outputs if first is None or key >= first else ()
-        finished = all(progress.has(output, key) for output in ("state", *wanted))
-        if not finished or key in rerun or replay and wanted:
-            todo[key] = wanted
-    if todo:
-        staged = f"{work_dir}/staged/{uuid.uuid4().hex}"
-        try:
-            pings = stage_pings(envelopes, staged, list(todo))
-            for key, wanted in todo.items():
-                process_dump(spark, pings, initial_state, work_dir, key, progress, carry_status, wanted)
-        finally:
-            remove(spark, staged)
-    return list(todo)
+    ledger = Ledger(spark, work_dir)
+    if "" not in ledger.bases:
+        carry.rows_by_taxi(initial_state).withColumn("slot", F.lit("")).write.mode("overwrite").parquet(f"{work_dir}/base/after=start")
+        ledger.bases[""] = ""
+        ledger.save()
+    newest = ledger.newest() if only_newer else None
+    if newest:
+        envelopes = envelopes.where(F.regexp_replace("dump_key", ":", "-") > newest)
+    if last:
+        envelopes = envelopes.where(F.col("dump_key") <= last)
+    found = dict.fromkeys(arrived, "") | dump_contents(envelopes)
+    due = _due(ledger, found, carry_status, first, replay, outputs, newest)
+    keys = [key for group in due for key in group]
+    if before_writing and keys:
+        before_writing(keys)
+    for group in due:
+        _process(spark, envelopes, work_dir, ledger, group, carry_status)
+    return keys
 
 
 def _fold(spark: SparkSession, folder: str, work_dir: str | None, job: str, carry_status="held", **kw) -> str:
@@ -202,7 +248,13 @@ def _fold(spark: SparkSession, folder: str, work_dir: str | None, job: str, carr
 
 def stored_facts(spark: SparkSession, work_dir: str) -> DataFrame:
     """The facts of all dumps that the incremental job stored below ``work_dir``."""
-    return spark.read.schema(FACT_SCHEMA).parquet(f"{work_dir}/facts").select(*FACT_COLUMNS)
+    return _slots(spark, f"{work_dir}/facts", FACT_SCHEMA).select(*FACT_COLUMNS)
+
+
+def stored_state(spark: SparkSession, work_dir: str, carry_status: str = "held") -> DataFrame:
+    """The last-connection state after the newest dump processed below ``work_dir``."""
+    by_taxi = _state_by_taxi(spark, work_dir, Ledger(spark, work_dir))
+    return carry.state_of(carry.settled(by_taxi, carry_status)).select(*STATE_COLUMNS)
 
 
 def incremental_rollup(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
@@ -219,18 +271,50 @@ def rollup_new_dumps(spark: SparkSession, envelopes: DataFrame, initial_state: D
     """One scheduled run: facts of only the dumps newer than the newest state below ``work_dir``.
 
     The first run starts from ``initial_state``.  A dump that arrives after a
-    later one was processed is left to a backfill.
+    later one was processed is left to :func:`repair_facts`.
     """
     new = run_incremental(spark, envelopes, initial_state, work_dir, only_newer=True)
     if not new:
         return spark.createDataFrame([], FACT_SCHEMA).select(*FACT_COLUMNS)
-    return stored_facts(spark, work_dir).where(F.col("dump_key").between(new[0], new[-1]))
+    return _facts_between(spark, work_dir, new)
+
+
+def repair_facts(spark: SparkSession, envelopes: DataFrame, initial_state: DataFrame, work_dir: str) -> DataFrame:
+    """Take in dumps that arrived late or corrected, and list every stored fact that this changes.
+
+    All dumps from the first such dump on are processed again.  ``change`` is ``added``, ``removed``
+    or ``changed``; removed facts show their old figures, the others their new ones.
+    """
+    changes = f"{work_dir}/repairs/{uuid.uuid4().hex}"
+    redone = run_incremental(
+        spark, envelopes, initial_state, work_dir,
+        before_writing=lambda due: _facts_between(spark, work_dir, due).write.parquet(f"{changes}/before"),
+    )
+    if not redone:
+        return spark.createDataFrame([], REPAIR_SCHEMA)
+    figures = [c for c in FACT_COLUMNS if c not in FACT_KEY]
+    old = spark.read.parquet(f"{changes}/before").select(*FACT_KEY, F.struct(*figures).alias("old"))
+    new = _facts_between(spark, work_dir, redone).select(*FACT_KEY, F.struct(*figures).alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    differing = old.join(new, list(FACT_KEY), "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+    return stored(
+        spark, differing.select(*FACT_KEY, change.alias("change"), F.coalesce("new", "old").alias("f")).select(*FACT_KEY, "change", "f.*"),
+        f"{changes}/changes",
+    )
+
+
+def _facts_between(spark: SparkSession, work_dir: str, keys: Sequence[str]) -> DataFrame:
+    """The stored facts of the dumps from the first to the last of ``keys``."""
+    if not path_exists(spark, f"{work_dir}/facts"):
+        return spark.createDataFrame([], FACT_SCHEMA).select(*FACT_COLUMNS)
+    slots = F.col("slot").between(slot_name(min(keys)), slot_name(max(keys)))
+    return _slots(spark, f"{work_dir}/facts", FACT_SCHEMA).where(slots).select(*FACT_COLUMNS)
 
 
 def carried_state(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """The last-connection state after all dumps are processed in order."""
     work = _fold(spark, folder, work_dir, "carried_state", outputs=())
-    return state_after(spark, work, Progress(spark, work).newest("state")).select(*STATE_COLUMNS)
+    return stored_state(spark, work)
 
 
 def backfill_slots(
@@ -242,16 +326,16 @@ def backfill_slots(
 ) -> DataFrame:
     """Replay the dumps from ``first`` to ``last`` (inclusive), threading state, finished or not.
 
-    The state entering ``first`` is the state after all earlier dumps; only
-    the replayed dumps' facts are overwritten, and the state after ``last`` is
-    written as a version.
+    The state entering ``first`` is the state after all earlier dumps.  Only
+    the replayed dumps' facts and state changes are overwritten; if they
+    changed, the next incremental run redoes the later dumps.
     """
     work = _fold(spark, folder, work_dir, "backfill_slots", first=first, last=last, replay=True)
-    return stored_facts(spark, work).where(F.col("dump_key").between(first, last))
+    return _facts_between(spark, work, (first, last))
 
 
 def _left_out(spark: SparkSession, work: str) -> DataFrame:
-    return spark.read.schema(LEFT_OUT_SCHEMA).parquet(f"{work}/left_out")
+    return _slots(spark, f"{work}/left_out", LEFT_OUT_SCHEMA)
 
 
 def dedup_across_batches(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:

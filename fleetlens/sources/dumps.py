@@ -10,8 +10,8 @@ every file system).  The landing writes one envelope per line, between an
 opening ``{"items":[`` line and a closing ``]}`` line, so a document is valid
 JSON and each dump is written by one task streaming its envelopes in order,
 without collecting the dump into one row.  Landed envelopes carry their
-``envelope_id`` as an extra field; documents from the feed have none, and the
-whole-document reader then numbers envelopes by their position in it.
+``envelope_id`` as an extra field; those fetched from the feed are numbered by
+their position in the document, and so does the whole-document reader.
 
 Two readers:
 
@@ -25,6 +25,8 @@ Two readers:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
@@ -175,7 +177,12 @@ def _envelope_rows(parsed: DataFrame) -> DataFrame:
 
 
 def read_landed_dumps(
-    spark: SparkSession, root: str, fields=PING_CORE_FIELDS, on_malformed: str = "fail"
+    spark: SparkSession, root: str, fields=PING_CORE_FIELDS, on_malformed: str = "fail", keys: Sequence[str] | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Envelope rows of the documents landed under ``root``, read line by line."""
-    return envelopes_of_lines(landed_line_reader(spark).load(root), fields, on_malformed)
+    """Envelope rows of the documents landed under ``root``, read line by line.
+
+    With ``keys``, only the folders of these dumps are looked at.
+    """
+    reader = landed_line_reader(spark).option("basePath", root)
+    lines = reader.load(root if keys is None else [f"{root}/file_key={key.replace(':', '-')}" for key in keys])
+    return envelopes_of_lines(lines, fields, on_malformed)

@@ -66,11 +66,10 @@ def test_scheduled_runs_take_only_new_dumps(spark, feed, expected, tmp_path):
     assert sorted(first + second, key=repr) == expected
     assert facts(state.rollup_new_dumps(spark, envelopes, initial, work)) == []
 
-    before = facts(state.state_after(spark, work, DUMP2.replace(":", "-")))
+    before = facts(state.stored_state(spark, work))
     silent = emptied(envelopes.where(F.col("dump_key") == DUMP2).withColumn("dump_key", F.lit(DUMP3)), DUMP3)
     assert facts(state.rollup_new_dumps(spark, silent, initial, work)) == []
-    assert facts(state.state_after(spark, work, DUMP3.replace(":", "-"))) == before
-    assert not list((tmp_path / "work" / "staged").iterdir())
+    assert facts(state.stored_state(spark, work)) == before
 
 
 def test_accounting_of_every_ping(spark, feed):
@@ -86,3 +85,40 @@ def test_overlapping_fact_loads(spark, feed, tmp_path):
     assert len({r[:4] for r in whole}) == len(whole)
     with pytest.raises(ValueError, match="overlap"):
         activity.rollup_fact_load(spark, early, table)
+
+
+def changes(before, after):
+    """What :func:`fleetlens.plans.state.repair_facts` lists between two lists of facts."""
+    old, new = ({r[:5]: r[5:] for r in rows} for rows in (before, after))
+    kind = {key: "added" if key not in old else "removed" if key not in new else "changed" for key in old.keys() | new.keys()}
+    return sorted([(*k, kind[k], *new.get(k, old.get(k))) for k in kind if old.get(k) != new.get(k)], key=repr)
+
+
+def test_late_and_corrected_dumps_give_the_facts_of_a_fresh_run(spark, feed, expected, tmp_path):
+    work = str(tmp_path / "work")
+    envelopes, initial = read_envelopes(spark, feed), read_state(spark, feed)
+    state.run_incremental(spark, envelopes.where(F.col("dump_key") == DUMP2), initial, work)
+    before = facts(state.stored_facts(spark, work))
+    assert before != [r for r in expected if r[0] == DUMP2]
+    assert facts(state.repair_facts(spark, envelopes, initial, work)) == changes(before, expected)
+    assert facts(state.stored_facts(spark, work)) == expected
+    assert facts(state.stored_state(spark, work)) == facts(state.carried_state(spark, feed))
+    assert facts(state.repair_facts(spark, envelopes, initial, work)) == []
+
+    corrected = emptied(envelopes, DUMP1)
+    fresh = str(tmp_path / "fresh")
+    state.run_incremental(spark, corrected, initial, fresh)
+    after = facts(state.stored_facts(spark, fresh))
+    assert facts(state.repair_facts(spark, corrected, initial, work)) == changes(expected, after)
+    assert facts(state.stored_facts(spark, work)) == after
+
+
+def test_state_read_from_a_later_base(spark, feed, expected, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "DUMPS_PER_BASE", 1)
+    work = str(tmp_path / "work")
+    envelopes, initial = read_envelopes(spark, feed), read_state(spark, feed)
+    state.run_incremental(spark, envelopes, initial, work, last=DUMP1)
+    assert (tmp_path / "work" / "base" / f"after={DUMP1.replace(':', '-')}").exists()
+    assert state.run_incremental(spark, envelopes, initial, work) == [DUMP2]
+    assert facts(state.stored_facts(spark, work)) == expected
+    assert facts(state.stored_state(spark, work)) == facts(state.carried_state(spark, feed))

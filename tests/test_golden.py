@@ -80,7 +80,7 @@ def test_rerun_and_resume_change_nothing(spark, feed, tmp_path):
     again = rollup_rows(state.incremental_rollup(spark, feed, work_dir=work))
     from fleetlens.sources.tables import read_envelopes, read_state
 
-    state.run_incremental(spark, read_envelopes(spark, feed), read_state(spark, feed), work, rerun=[DUMP1, DUMP2])
+    state.run_incremental(spark, read_envelopes(spark, feed), read_state(spark, feed), work, replay=True)
     rerun = rollup_rows(state.incremental_rollup(spark, feed, work_dir=work))
     assert first == again == rerun == EXPECTED_HELD
 
