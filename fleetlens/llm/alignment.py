@@ -34,8 +34,8 @@ from fleetlens.session import run_dir
 # Units of text that a task remembers the ids of; results don't depend on it.
 REMEMBERED = 200_000
 
-# Bytes of text aligned at a time, and links and documents after which a block is full.
-CHUNK_BYTES, BLOCK_LINKS, BLOCK_DOCS = 1 << 20, 1 << 20, 1 << 16
+# Characters encoded and bytes multiplied at a time, and links and documents after which a block is full.
+CHUNK, STRETCH, BLOCK_LINKS, BLOCK_DOCS = 1 << 18, 1 << 16, 1 << 19, 1 << 16
 
 _CHARS = [chr(c) for c in (9, 10, 13, *range(32, 127), *range(0xA1, 0x250))]
 _LETTERS = "".join(re.escape(c) for c in _CHARS if unicodedata.category(c)[0] == "L")
@@ -137,6 +137,25 @@ def _signs(a_count: int, b_count: int) -> list[str]:
     return [f"{i}{sign}" for count, signs in ((a_count, ",|"), (b_count, ",;")) for sign in signs for i in range(count)]
 
 
+def _links(a_sizes: np.ndarray, b_sizes: np.ndarray, a_groups: np.ndarray, b_groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of overlapping tokens that end together.
+
+    Tokens of different groups share no bytes, so long texts are taken a stretch of whole groups at a time.
+    """
+    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+    group_ends = a_ends[np.diff(a_groups, append=-1) != 0]
+    borders = np.searchsorted(group_ends, np.arange(STRETCH, group_ends[-1], STRETCH))
+    borders = np.unique(np.concatenate(([0], borders, [len(group_ends)])))
+    a_borders, b_borders = np.searchsorted(a_groups, borders), np.searchsorted(b_groups, borders)
+    found = []
+    for a_from, a_to, b_from, b_to in zip(a_borders, a_borders[1:], b_borders, b_borders[1:]):
+        i, j, _ = overlaps(a_sizes[a_from:a_to], b_sizes[b_from:b_to])
+        i, j = i + a_from, j + b_from
+        together = a_ends[i] == b_ends[j]
+        found.append((i[together], j[together]))
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
 def align_texts(texts: list[str | None], a: ByteLevel, b: Pieces) -> tuple[list[tuple], np.ndarray, np.ndarray, np.ndarray]:
     """Per text its numbers of A and B tokens, groups and links, and its groups; then all links: text, A id, B id.
 
@@ -156,10 +175,8 @@ def align_texts(texts: list[str | None], a: ByteLevel, b: Pieces) -> tuple[list[
     numbers, a_parts, b_parts = zip(*kept)
     a_ids, b_ids = (np.fromiter(chain.from_iterable(parts), np.int64) for parts in (a_parts, b_parts))
     a_sizes, b_sizes = a.sizes[a_ids], b.sizes[b_ids]
-    i, j, _ = overlaps(a_sizes, b_sizes)
-    together = np.cumsum(a_sizes)[i] == np.cumsum(b_sizes)[j]
-    i, j = i[together], j[together]
     a_groups, b_groups, _ = groups_between_cuts(a_sizes, b_sizes)
+    i, j = _links(a_sizes, b_sizes, a_groups, b_groups)
     a_ends, b_ends = (np.cumsum([len(part) for part in parts]) for parts in (a_parts, b_parts))
     text_of = np.searchsorted(a_ends, i, "right")
     n_links, last_group = np.bincount(text_of, minlength=len(kept)), a_groups[a_ends - 1]
@@ -207,7 +224,7 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
             at = 0
             while at < len(ids):
                 room = min(BLOCK_DOCS - first, len(ids) - at)
-                to = at + max(1, min(room, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + CHUNK_BYTES))))
+                to = at + max(1, min(room, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + CHUNK))))
                 found, place, a_ids, b_ids = align_texts(batch["text"][at:to].to_pylist(), a, b)
                 n_a, n_b, n_groups, linked, written = zip(*found)
                 yield rows(

@@ -54,7 +54,7 @@ def aligned(text, a, b):
 
 
 def test_documents_match_plain_loops(spark, vocabularies, tmp_path, monkeypatch):
-    monkeypatch.setattr(alignment, "CHUNK_BYTES", 60)
+    monkeypatch.setattr(alignment, "CHUNK", 60)
     monkeypatch.setattr(alignment, "BLOCK_DOCS", 5)
     # Ids repeat and may be null, and some other columns have names that the operator uses.
     rows = [(k % 9 or None, text, "x", 1, "y") for k, text in enumerate(TEXTS)]
@@ -76,6 +76,15 @@ def test_documents_match_plain_loops(spark, vocabularies, tmp_path, monkeypatch)
     assert sorted(map(tuple, result.collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_links_are_the_same_in_short_stretches(vocabularies, monkeypatch):
+    a, b = alignment.ByteLevel(vocabularies[0]), alignment.Pieces(vocabularies[1])
+    whole = alignment.align_texts(TEXTS, a, b)
+    monkeypatch.setattr(alignment, "STRETCH", 5)
+    short = alignment.align_texts(TEXTS, a, b)
+    assert whole[0] == short[0]
+    assert all(map(np.array_equal, whole[1:], short[1:]))
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert alignment.document_alignment(spark, str(tmp_path)).collect() == []
