@@ -12,6 +12,7 @@ block and pair instead of one per link.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import unicodedata
@@ -189,13 +190,14 @@ def align_texts(texts: list[str | None], a: ByteLevel, b: Pieces) -> tuple[list[
     return rows, np.array(numbers)[text_of], a_ids[i], b_ids[j]
 
 
-def align_documents(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+def align_documents(docs: DataFrame, a_path: str, b_path: str, digest: bool = False) -> DataFrame:
     """Align each text of ``docs`` (doc_id, text) in the vocabularies ``a_path`` and ``b_path``.
 
     Two kinds of rows come back.  One per document has ``place``, its number in its ``block``, the
     numbers of tokens, groups and links, and the ``groups`` themselves.  One per block and linked
     pair of ids has ``a``, ``b``, their number of links ``n`` and the ``places`` of the documents
-    that hold them, two bytes each.  A text that is null or empty, or that a vocabulary does not
+    that hold them, two bytes each.  With ``digest``, the SHA-256 of the groups takes their place, in
+    hexadecimal digits; they are longer than the texts.  A text that is null or empty, or that a vocabulary does not
     spell byte for byte, has no tokens.
     """
 
@@ -227,6 +229,9 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
                 to = at + max(1, min(room, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + CHUNK))))
                 found, place, a_ids, b_ids = align_texts(batch["text"][at:to].to_pylist(), a, b)
                 n_a, n_b, n_groups, linked, written = zip(*found)
+                if digest:
+                    written = [groups and hashlib.sha256(groups.encode()).hexdigest() for groups in written]
+                del found
                 yield rows(
                     block=np.full(to - at, block), place=np.arange(first, first + to - at), doc_id=ids[at:to],
                     n_a=n_a, n_b=n_b, n_groups=n_groups, n_links=linked, groups=written,
@@ -282,14 +287,14 @@ def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How a byte-level and a piece vocabulary align over all documents, and how common each document's links are."""
     vocabularies = os.environ["TOKENIZER_DIR"]
     documents = read_table(spark, folder, "documents")
-    aligned = align_documents(documents, f"{vocabularies}/byte_bpe_50k.json", f"{vocabularies}/piece_bpe_32k.model")
+    aligned = align_documents(documents, f"{vocabularies}/byte_bpe_50k.json", f"{vocabularies}/piece_bpe_32k.model", digest=True)
     path = run_dir(spark, "alignment")
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    aligned.withColumn("groups_sha256", digest).drop("groups").write.parquet(path)
+    # Small row groups, since each task holds one in memory beside its tokens.
+    aligned.write.option("parquet.block.size", 16 << 20).parquet(path)
     rows = spark.read.parquet(path)
     pairs = rows.where(F.col("a").isNotNull()).select("block", "a", "b", "n", "places")
     strength = link_strength(pairs, linked_ids(pairs))
     return rows.where(F.col("place").isNotNull()).join(strength, ["block", "place"], "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links",
-        F.coalesce("n_best", F.lit(0)).alias("n_best"), F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256",
+        F.coalesce("n_best", F.lit(0)).alias("n_best"), F.coalesce("count_sum", F.lit(0)).alias("count_sum"), F.col("groups").alias("groups_sha256"),
     )

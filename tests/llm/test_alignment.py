@@ -75,6 +75,9 @@ def test_documents_match_plain_loops(spark, vocabularies, tmp_path, monkeypatch)
     result = alignment.document_alignment(spark, str(tmp_path))
     assert sorted(map(tuple, result.collect()), key=repr) == sorted(expected, key=repr)
 
+    documents = alignment.align_documents(spark.read.parquet(str(tmp_path / "documents.parquet")), *vocabularies).where("place is not null")
+    assert Counter(r.groups for r in documents.collect()) == Counter(";".join(groups) for _, _, groups, _ in found)
+
 
 def test_links_are_the_same_in_short_stretches(vocabularies, monkeypatch):
     a, b = alignment.ByteLevel(vocabularies[0]), alignment.Pieces(vocabularies[1])
