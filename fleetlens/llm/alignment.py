@@ -225,8 +225,8 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str, digest: bool = Fa
             ids, sizes = batch["doc_id"].to_pylist(), np.cumsum([len(t.as_py() or "") for t in batch["text"]])
             at = 0
             while at < len(ids):
-                room = min(BLOCK_DOCS - first, len(ids) - at)
-                to = at + max(1, min(room, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + CHUNK))))
+                behind_chunk = int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + CHUNK))
+                to = max(at + 1, min(behind_chunk, at + BLOCK_DOCS - first, len(ids)))
                 found, place, a_ids, b_ids = align_texts(batch["text"][at:to].to_pylist(), a, b)
                 n_a, n_b, n_groups, linked, written = zip(*found)
                 if digest:
