@@ -16,6 +16,9 @@ from fleetlens.session import use_utc
 from fleetlens.sources.dumps import dump_key_of, envelopes_of_lines, landed_line_reader
 from fleetlens.sources.http import DUMPS, register
 
+# A stream that has fallen behind catches up by this many dumps at a time: a day of the feed.
+DUMPS_PER_BATCH = 144
+
 LAST_SEEN_SCHEMA = "taxi string, timestampUTC timestamp, status string, dump_key string, envelope_id bigint, item_pos int"
 
 FLAT_COLUMNS = (
@@ -23,7 +26,7 @@ FLAT_COLUMNS = (
 )
 
 
-def _stream(spark: SparkSession, source_root: str, max_files_per_trigger: int) -> DataFrame:
+def _stream(spark: SparkSession, source_root: str, max_files_per_trigger: int = DUMPS_PER_BATCH) -> DataFrame:
     """Lines of the documents landed under ``source_root``, as they arrive."""
     return landed_line_reader(spark, streaming=True).option("maxFilesPerTrigger", max_files_per_trigger).load(source_root)
 
@@ -46,7 +49,7 @@ def rollup_stream(
     work_dir: str,
     checkpoint: str,
     carry_status: str = "held",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = DUMPS_PER_BATCH,
 ) -> None:
     """The minute rollup as a stream of dumps, with carried state (runs until caught up).
 
@@ -128,7 +131,7 @@ def last_seen_stream(spark: SparkSession, source_root: str, table_root: str, che
             merged = last_seen_with_order(_last_seen_parts(spark, table_root, batch_id))
             merged.write.mode("overwrite").parquet(f"{table_root}/merged/upto={batch_id}")
 
-    _run(_stream(spark, source_root, 1).writeStream.foreachBatch(handle), checkpoint)
+    _run(_stream(spark, source_root).writeStream.foreachBatch(handle), checkpoint)
 
 
 def _last_seen_parts(spark: SparkSession, table_root: str, batch_id: int) -> DataFrame:
@@ -156,7 +159,7 @@ def enriched_ping_stream(spark: SparkSession, source_root: str, registry: DataFr
     micro-batch through its metadata log, so a restart never duplicates rows.
     """
     use_utc(spark)
-    pings = kept_pings(_envelopes(_stream(spark, source_root, 1)))
+    pings = kept_pings(_envelopes(_stream(spark, source_root)))
     enriched = pings.join(registry.select("taxi", "vdm_vignette", "special_need_vehicle"), "taxi", "inner").select(
         "envelope_id", "item_pos", "taxi", "timestampUTC", "status", "vdm_vignette", "special_need_vehicle"
     )
@@ -188,4 +191,4 @@ def flatten_stream(spark: SparkSession, source_root: str, table: str, quarantine
             )
         rows.unpersist()
 
-    _run(_stream(spark, source_root, 1).writeStream.foreachBatch(handle), checkpoint)
+    _run(_stream(spark, source_root).writeStream.foreachBatch(handle), checkpoint)
