@@ -25,13 +25,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder that the calling job made itself."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def slot_name(dump_key: str) -> str:
     """Colon-free name of a dump key for paths: ``2026-03-02T07-10-00.000Z``."""
     return dump_key.replace(":", "-")
