@@ -2,7 +2,8 @@
 
 Texts are reduced to lower-case words with single spaces.  Each license has a keyword and patterns
 for its name; every name is looked for in five kinds of notice, from a full grant ("licensed under
-the ...") down to the bare name.  A rule's pattern runs only over texts that hold its keyword.
+the ...") down to the bare name.  Sentences of the licenses themselves count too, as their texts often
+come without a title.  A rule's pattern runs only over texts that hold its keyword.
 Where notices overlap, one that lies within a notice of an earlier kind, or within a longer one of
 its own kind, is suppressed.  Everything is computed with built-in functions, text by text.
 """
@@ -74,6 +75,52 @@ public-domain | public domain | public domain(?: dedication)?
 proprietary | all rights reserved | all rights reserved
 """
 
+# label | keyword | sentence that only this license's text holds.  NAMES stands for one to twelve words.
+WORDINGS = """
+mit | any person obtaining | permission is hereby granted free of charge to any person obtaining a copy of this software
+mit | substantial portions | this permission notice shall be included in all copies or substantial portions of the software
+bsd | redistribution and use | redistribution and use in source and binary forms with or without modification are permitted
+bsd | redistributions of source | redistributions of source code must retain the above copyright notice
+bsd | redistributions in binary | redistributions in binary form must reproduce the above copyright notice
+bsd | endorse or promote | neither the name of NAMES may be used to endorse or promote products derived from this software
+isc | and or distribute this | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
+hpnd | distribute and sell | permission to use copy modify distribute and sell this software and its documentation for any purpose is hereby granted
+postgresql | without a written agreement | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+apache | required by applicable law | unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis
+apache | each contributor hereby grants to you | each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license
+apache | prominent notices | you must cause any modified files to carry prominent notices stating that you changed the files
+apache | apache software foundation | this product includes software developed by the apache software foundation
+gpl | derived from the program | in whole or in part contains or is derived from the program or any part thereof to be licensed as a whole at no charge
+lgpl | work that uses the library | linked with it is called a work that uses the library
+lgpl | any software library | this license agreement applies to any software library or other program which contains a notice placed by the copyright holder
+agpl | remotely through a computer network | your modified version must prominently offer all users interacting with it remotely through a computer network
+gfdl | functional and useful document | the purpose of this license is to make a manual textbook or other functional and useful document free
+mpl | copy of the mpl | if a copy of the mpl was not distributed with this file you can obtain one at
+epl | this eclipse public | the accompanying program is provided under the terms of this eclipse public license
+cpl | this common public | the accompanying program is provided under the terms of this common public license
+zlib | authors be held liable | in no event will the authors be held liable for any damages arising from the use of this software
+zlib | altered source versions | altered source versions must be plainly marked as such and must not be misrepresented as being the original software
+zlib | must not be misrepresented | the origin of this software must not be misrepresented you must not claim that you wrote the original software
+boost | any person or organization | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation
+unlicense | unencumbered | this is free and unencumbered software released into the public domain
+unlicense | anyone is free to copy | anyone is free to copy modify publish use compile sell or distribute this software
+wtfpl | changing it is allowed | verbatim or modified copies of this license document and changing it is allowed as long as the name is changed
+artistic | artistic control | the copyright holder maintains some semblance of artistic control over the development of the package
+ofl | collaborative font | to stimulate worldwide development of collaborative font projects
+ofl | font software | neither the font software nor any of its individual components in original or modified versions may be sold by itself
+cc0 | affirmer hereby | affirmer hereby overtly fully permanently irrevocably and unconditionally waives
+cc0 | neighboring rights | to the extent possible under law NAMES has waived all copyright and related or neighboring rights
+python | psf hereby grants | psf hereby grants licensee a nonexclusive royalty free world wide license
+php | may not be called php | products derived from this software may not be called php
+openssl | openssl project | this product includes software developed by the openssl project
+ogl | exploit the information | copy publish distribute and transmit the information adapt the information exploit the information commercially
+ms-pl | bring a patent claim | if you bring a patent claim against any contributor over patents that you claim are infringed by the software
+json | good not evil | the software shall be used for good not evil
+beerware | retain this notice | as long as you retain this notice you can do whatever you want with this stuff
+proprietary | confidential and proprietary | this software is the confidential and proprietary information of
+"""
+NAMES = "(?:[^ ]+ ){0,11}[^ ]+"
+
 # A version behind a name.
 VERSION = r"(?: version)? v?[0-9]+(?: [0-9]+){0,2}(?: only| or (?:any )?later)?"
 
@@ -87,15 +134,21 @@ KINDS = [
 ]
 
 # A text with a notice holds one of these, so most texts are done after a few searches.
-ANCHORS = ["licen", "gpl", "gfdl", "mpl", "cddl", "eupl", "wtfpl", "cc0", "cc by", "creative commons", "public domain", "all rights reserved"]
+ANCHORS = [
+    "licen", "gpl", "gfdl", "mpl", "cddl", "eupl", "wtfpl", "cc0", "cc by", "creative commons", "public domain", "all rights reserved",
+    "software", "copyright", "prominent", "affirmer", "collaborative font", "the information", "the library", "this notice", "redistribution",
+]
 
 
 def _rules() -> Column:
-    rows = [line.split(" | ") for line in LICENSES.strip().splitlines()]
-    return F.array(*[
-        F.struct(F.lit(kind).alias("kind"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(before + name + behind).alias("pattern"), F.lit(sure).alias("sure"))
-        for kind, (before, behind, sure) in enumerate(KINDS) for label, keyword, name in rows
-    ])
+    """All rules by priority: sentences of licenses first, then each kind of notice."""
+    names, wordings = ([line.split(" | ") for line in text.strip().splitlines()] for text in (LICENSES, WORDINGS))
+    rules = [(0, label, keyword, wording.replace("NAMES", NAMES), 1.0) for label, keyword, wording in wordings]
+    rules += [
+        (kind, label, keyword, before + name + behind, sure)
+        for kind, (before, behind, sure) in enumerate(KINDS, 1) for label, keyword, name in names
+    ]
+    return F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(("kind", "label", "keyword", "pattern", "sure"), rule)]) for rule in rules])
 
 
 def _places(words: Column, pattern: Column) -> Column:
@@ -138,7 +191,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     # What lies within an earlier or equal kind starts no later than that and ends no later.
     earlier = Window.partitionBy("row").orderBy("start", F.desc("end"), "kind", "label").rowsBetween(Window.unboundedPreceding, -1)
     within = F.lit(False)
-    for kind in range(len(KINDS)):
+    for kind in range(len(KINDS) + 1):
         reach = F.max(F.when(F.col("kind") == kind, F.col("end"))).over(earlier)
         within = within | ((F.col("kind") >= kind) & F.coalesce(reach >= F.col("end"), F.lit(False)))
     base = F.col("kind") == -1

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from fleetlens.llm.licenses import scan_licenses
+from fleetlens.llm.licenses import ANCHORS, NAMES, WORDINGS, scan_licenses
 from fleetlens.llm.mixing import mix_documents, mix_sources
 from fleetlens.llm.packing import fill_sequences, fullest, pack_documents
 from fleetlens.llm.quality import keep_good_texts, score_quality
@@ -56,6 +56,33 @@ def test_mixed_documents_are_whole_rows(docs):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({i: n for i, n in copies.items() if n})
 
 
+def test_license_texts_without_a_title(spark):
+    """Openings of well-known license texts, with line breaks and marks as they come in files."""
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal",
+        "bsd": "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met:",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above",
+        "boost": "Permission is hereby granted, free of charge, to any person or organization\nobtaining a copy of the software and accompanying documentation covered by",
+        "cc0": "To the extent possible under law, Some Invented Author has waived all copyright and related or neighboring rights to this work.",
+        "": "The software was late, and permission to use the hall was never granted. Copyright is a difficult matter.",
+    }
+    got = {r.doc_id: (r.labels, r.base_labels, r.score) for r in scan_licenses(table(spark, [(i, t, "s") for i, t in enumerate(texts.values())])).collect()}
+    assert got == {i: (label, "", 1.0 if label else 0.0) for i, label in enumerate(texts)}
+
+
+def test_each_license_sentence_matches_plain_search(spark):
+    rules = [line.split(" | ") for line in WORDINGS.strip().splitlines()]
+    sentences = [wording.replace("NAMES", "some invented holder") for _, _, wording in rules]
+    for (_, keyword, _), sentence in zip(rules, sentences):
+        assert keyword in sentence and any(anchor in sentence for anchor in ANCHORS)
+    found = [{label for label, _, wording in rules if re.search(rf"(?<![^ ]){wording.replace('NAMES', NAMES)}(?![^ ])", s)} for s in sentences]
+    rows = scan_licenses(table(spark, [(i, f"Before. {s.upper()}; after", "s") for i, s in enumerate(sentences)])).collect()
+    for r in rows:
+        assert found[r.doc_id] == {rules[r.doc_id][0]}
+        assert found[r.doc_id] == set(r.labels.split(","))
+        assert [(n.start, n.end) for n in r.notices if n.sure == 1.0] == [(1, 1 + len(sentences[r.doc_id].split()))]
+
+
 def test_license_places_match_plain_search(spark):
     phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
     texts = [
