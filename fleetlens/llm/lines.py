@@ -1,9 +1,11 @@
 """Removing passages that repeat across documents, by windows of three consecutive lines.
 
 Texts are cut into lines at line feeds and, as repeated passages often start or end within a long
-line, at the ends of sentences and clauses too.  Every run of three lines is hashed.  A window that occurs more than once in the corpus stays where it
-comes first, by doc_id and line, and the lines that its later occurrences cover are removed.
-Windows overlap, so a long repeated passage goes whole, however it is placed.
+line, at the ends of sentences and clauses too.  Every run of three lines that holds enough words is
+hashed; closing braces, blank lines and the like repeat everywhere and are left alone.  A window that
+occurs more than once in the corpus stays where it comes first, by doc_id and line, and the lines that
+its later occurrences cover are removed.  Windows overlap, so a long repeated passage goes whole,
+however it is placed.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from fleetlens.llm.common import join_rows, may_be_among, read_table, settle
 
 WINDOW = 3  # lines
+LEAST_WORDS = 10  # in a window
 
 # A clause ends at a mark, or before a conjunction, if a stretch without marks comes before it.  So
 # cuts depend on the nearest characters only and fall alike in every copy of a passage, and windows
@@ -24,19 +27,29 @@ LINE_ENDS = (
     rf"|(?=(?:and|or|but|that|which|who|when|while|because|if) )(?<={STRETCH}{{30}} ))"
 )
 
+# A line without such places is cut again after every ten words, if it has more characters than this.
+LONG_LINE = 100
+TEN_WORDS = r"(?s)(?:[^ ]* ){10}|.+"
+
 
 def cut(text: str = "text") -> Column:
     """Lines of a text, each with the line feed or blank that ends it."""
-    return F.split(text, LINE_ENDS)
+    again = lambda line: F.when(F.length(line) > LONG_LINE, F.regexp_extract_all(line, F.lit(TEN_WORDS), F.lit(0))).otherwise(F.array(line))
+    return F.flatten(F.transform(F.split(text, LINE_ENDS), again))
+
 
+def repeated_spans(docs: DataFrame, window: int = WINDOW, least_words: int = LEAST_WORDS) -> DataFrame:
+    """Merged line spans (start, end) that later occurrences of windows cover, as ``spans`` by doc_id and text_hash.
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Merged line spans (start, end) that later occurrences of windows cover, as ``spans`` by doc_id and text_hash."""
+    A window counts if it has ``least_words`` or more runs of letters and digits.
+    """
     bare = lambda line: F.trim(F.when(line.endswith("\n"), F.left(line, F.length(line) - 1)).otherwise(line))
-    rows = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(cut(), lambda x: F.xxhash64(bare(x))).alias("lines"))
+    described = lambda line: F.struct(F.xxhash64(bare(line)).alias("h"), F.regexp_count(line, F.lit(r"[\p{L}\p{N}]+")).alias("words"))
+    rows = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(cut(), described).alias("lines"))
     run = lambda i: F.slice("lines", i + 1, F.lit(window))
+    words = lambda i: sum((F.get("lines", i + k).words for k in range(window)), F.lit(0))
     key = lambda i: F.struct(i.alias("line"), F.xxhash64(run(i)).alias("h"), F.hash(run(i)).alias("h2"))
-    starts = F.sequence(F.lit(0), F.size("lines") - window)
+    starts = F.filter(F.sequence(F.lit(0), F.size("lines") - window), lambda i: words(i) >= least_words)
     windows = settle(rows.where(F.size("lines") >= window).select("doc_id", "text_hash", F.inline(F.transform(starts, key))))
     first = windows.groupBy("h", "h2").agg(F.min(F.struct("doc_id", "text_hash", "line")).alias("first"), F.count("*").alias("n"))
     repeated = settle(first.where("n > 1").drop("n"))
@@ -49,15 +62,16 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return spans.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` (doc_id, text and any others) without later copies of ``window``-line passages.
+def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` (doc_id, text and any others) without later copies of ``window``-line passages of ``least_words`` or more.
 
     Lines are compared without the blanks around them.  A text of fewer lines, an empty one and a
-    null one stay as they are.  Equal rows are one document and lose the same lines.  Where a passage
+    null one stay as they are.  Equal rows are one document and lose the same lines; rows with a null
+    doc_id come first, by the hash of their text.  Where a passage
     goes, a line feed stays between what is left if there was one on either side of the passage.
     Adds n_lines and n_removed.
     """
-    spans = settle(repeated_spans(docs, window).withColumnsRenamed({"spans": "_spans", "text_hash": "_text_hash"}))
+    spans = settle(repeated_spans(docs, window, least_words).withColumnsRenamed({"spans": "_spans", "text_hash": "_text_hash"}))
     count = F.when(F.col("text").isNull(), 0).otherwise(F.size(cut()))
     touched = may_be_among(spans, "_text_hash")
     hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
