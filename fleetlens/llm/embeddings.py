@@ -3,9 +3,9 @@
 Each pass hashes a vector, less the mean of all, to the signs of its projections on random
 directions, most significant first, and sorts all vectors by these bits.  Vectors that point the same way come close together, so
 each is compared with a bounded window of neighbours, by cosine in double precision.  Passes
-with other directions find what one misses; they go on, some at a time, until a whole round of them
-joins no more components, so large and crowded tables get more.  The verified pairs of all passes are united into
-components, within which links are then counted exactly.
+with other directions find what one misses.  They go on, some at a time, until hardly any pair can be
+missing, judged by how fast the new ones get fewer; so large and crowded tables get more.  The verified
+pairs of all passes are united into components, within which links are then counted exactly.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from fleetlens.llm.components import components, local_links
 PASSES = 8  # in a round
 WINDOW = 1024  # neighbours on each side at least half of this
 BLOCK = 1024  # members of a component that are compared with each other at once
+LARGEST_BLOCK = 8192  # the same in a component of very many, which is cut into 16 blocks or more
+MISSING = 0.001  # share of all joined vectors that may still be unjoined when passes end
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
@@ -105,30 +107,39 @@ def _count_links(least: float):
         rows, side = _vectors(table["vector"].combine_chunks()), table["side"].to_numpy()
         copies = table["copies"].to_numpy()
         one, other = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
-        near = rows[one] @ rows[other].T >= least
-        if key[1].as_py() == key[2].as_py():
-            np.fill_diagonal(near, False)
-            return pa.table({"node": table["node"].to_numpy()[one], "links": near @ copies[other]})
-        node = table["node"].to_numpy()
-        return pa.table({"node": np.concatenate((node[one], node[other])), "links": np.concatenate((near @ copies[other], copies[one] @ near))})
+        same, links = key[1].as_py() == key[2].as_py(), np.zeros(len(rows), np.int64)
+        for i in range(0, len(one), BLOCK):
+            for j in range(0, len(other), BLOCK):
+                a, b = one[i : i + BLOCK], other[j : j + BLOCK]
+                near = rows[a] @ rows[b].T >= least
+                if same:
+                    near &= a[:, None] != b
+                else:
+                    links[b] += copies[a] @ near
+                links[a] += near @ copies[b]
+        return pa.table({"node": table["node"].to_numpy(), "links": links})
 
     return run
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.95, passes: int = PASSES, window: int = WINDOW, seed: int = 11) -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float = 0.95, passes: int = PASSES, window: int = WINDOW, seed: int = 11, missing: float = MISSING) -> DataFrame:
     """Links and component of each row of ``vectors`` (vec_id, embedding).
 
     Vectors are compared with those of the same length.  Null, empty and zero vectors and those with
     null or non-finite components link with nothing.  Equal vectors are compared once, for all.
-    Rounds of ``passes`` passes are made until one joins nothing.  ``n_links`` counts the other vectors of the component with a cosine of ``least`` or more.
+    Rounds of ``passes`` passes are made until at most a share of ``missing`` is likely unjoined.
+    ``n_links`` counts the other vectors of the component with a cosine of ``least`` or more.
+    Different vectors under one vec_id are told apart.  A component is named by its smallest vec_id;
+    nulls do not count, unless it has nothing else, and then its id is null.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     sound = F.coalesce(F.forall("vector", number) & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = rows.withColumn("vector", F.when(sound, F.transform("vector", lambda x: x + 0.0)))
-    distinct = settle(rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    distinct = rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    distinct = settle(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    means, joined, start, groups = _means(distinct), 0, 0, None
+    means, joined, fresh, start, groups = _means(distinct), 0, 0, 0, None
     while True:
         run = _projected(range(start, start + passes), seed, means)
         projected = settle(distinct.select("node", "vector").mapInArrow(run, "turn int, place long, node long, vector array<double>"))
@@ -136,27 +147,32 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, passes: int = PASSES,
         links = ordered.mapInArrow(_windows(least, window), "a long, b long")
         groups = settle(components(links if groups is None else links.union(groups)))
         before, joined = joined, groups.where("node <> component").count()
-        if joined == before:
+        last, fresh = fresh, joined - before
+        # If each round finds the same share of what is left, this many are still to come.
+        if not fresh or fresh < last and fresh**2 / (last - fresh) <= missing * joined:
             break
         start += passes
 
-    members = number_within(distinct.join(groups, "node"), ["component"], "node", "rank").withColumn("block", F.floor(F.col("rank") / BLOCK))
-    blocks = members.groupBy("component").agg((F.max("block") + 1).alias("blocks"))
+    members = number_within(distinct.join(groups, "node"), ["component"], "node", "rank")
+    size = F.least(F.greatest(F.ceil(F.count("*") / 16), F.lit(BLOCK)), F.lit(LARGEST_BLOCK))
+    parts = settle(members.groupBy("component").agg(size.alias("size"), F.ceil(F.count("*") / size).alias("blocks"), F.min("first").alias("component_id")))
     # Each block meets itself and every other block of its component once.
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-    meeting = members.join(blocks, "component").select("component", "node", "vector", "copies", "block", other).select(
+    block = F.floor(F.col("rank") / F.col("size")).alias("block")
+    meeting = members.join(parts, "component").select("component", "node", "vector", "copies", block, other).select(
         "component", "node", "vector", "copies",
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
         F.when(F.col("block") == F.col("other"), 2).when(F.col("block") < F.col("other"), 0).otherwise(1).alias("side"),
     )
     counted = meeting.groupBy("component", "low", "high").applyInArrow(_count_links(least), "node long, links long")
     links = counted.groupBy("node").agg(F.sum("links").alias("links"))
-    known = settle(distinct.join(groups, "node", "left").join(links, "node", "left").select(
-        "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component_id")
+    named = groups.join(parts, "component").select("node", "component_id")
+    known = settle(distinct.join(named, "node", "left").join(links, "node", "left").select(
+        "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component_id", "first").alias("component_id")
     ))
     component = F.coalesce("component_id", "vec_id")
     return rows.join(known, "vector", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept")
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept")
     )
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from fleetlens.llm import embeddings
 from fleetlens.llm.components import components, local_links
 from fleetlens.llm.embeddings import near_vectors
 from fleetlens.llm.exact import drop_exact_copies, exact_groups, follow_arrivals, log_arrivals
@@ -177,13 +178,15 @@ def test_groups_that_share_an_id_stay_apart(spark):
     assert sorted(r.doc_id for r in keep_one_of_each(docs).collect()) == [3, 5]
 
 
-def lines_expected(texts, window=3):
+def lines_expected(texts, least_words, window=3):
     seen, out = set(), {}
     for i, t in sorted(texts, key=lambda x: x[0]):
         lines = [] if t is None else t.split("\n")
         gone = set()
         for k in range(len(lines) - window + 1):
             key = tuple(x.strip(" ") for x in lines[k : k + window])
+            if len(re.findall(r"\w+", " ".join(key))) < least_words:
+                continue
             if key in seen:
                 gone |= set(range(k, k + window))
             seen.add(key)
@@ -191,7 +194,8 @@ def lines_expected(texts, window=3):
     return out
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.mark.parametrize("least_words", [0, 6])
+def test_repeated_passages_match_brute_force(spark, least_words):
     rng = random.Random(5)
     passage = ["it begins", " then more", "and more ", "it ends"]
     texts = [(1, None), (2, ""), (3, "one\ntwo"), (4, "one\ntwo"), (5, "\n".join(["same"] * 9))]
@@ -199,9 +203,9 @@ def test_repeated_passages_match_brute_force(spark):
         lines = [f"line {rng.randrange(12)}" for _ in range(rng.randrange(12))]
         at = rng.randrange(len(lines) + 1)
         texts.append((i, "\n".join(lines[:at] + passage * rng.randrange(3) + lines[at:])))
-    got = drop_repeated_passages(table(spark, texts))
+    got = drop_repeated_passages(table(spark, texts), least_words=least_words)
     assert got.columns[:8] == table(spark, texts).columns
-    assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in got.collect()} == lines_expected(texts)
+    assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in got.collect()} == lines_expected(texts, least_words)
 
 
 def test_passages_that_start_within_a_line_go(spark):
@@ -223,6 +227,24 @@ def test_passages_that_start_within_a_line_go(spark):
     ]
 
 
+def test_braces_and_blank_lines_stay(spark):
+    """Lines that many texts share by nature are no passage; null ids and a very long text are no obstacle."""
+    code = "def {0}(y) {{\n  while (y) {{\n    b();\n    }}\n  }}\n}}\n\n\n\n{0} text"
+    long = " ".join(w + "," * (k % 5 == 4) for k, w in enumerate(words(31, 80_000)))
+    texts = [(1, code.format("f")), (2, code.format("g")), (None, code.format("h")), (None, None), (3, long), (4, "Before it. " + long), (5, None)]
+    got = [(r.doc_id, r.text) for r in drop_repeated_passages(table(spark, texts)).collect()]
+    kept = [x for x in texts if x[0] != 4]
+    assert sorted(map(str, (x for x in got if x[0] != 4))) == sorted(map(str, kept))
+    assert len(dict(got)[4]) < 60
+
+
+def test_one_word_over_and_over_goes(spark):
+    """Text without any clause is cut by its words."""
+    docs = table(spark, [(1, "Heti " * 500 + "end"), (2, "Heti " * 300 + "other end"), (3, "Zu. " * 400)])
+    got = {r.doc_id: len(r.text) for r in drop_repeated_passages(docs).collect()}
+    assert got[1] < 400 and got[2] < 120 and got[3] < 400
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     centers = rng.standard_normal((40, 16))
@@ -241,6 +263,28 @@ def test_near_vectors_match_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got.collect()} == expected
 
 
+def test_vectors_without_an_id_or_under_a_shared_one(spark):
+    a, b, c = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
+    near_a, near_b = [1.0, 0.1, 0.0], [0.0, 1.0, 0.1]
+    rows = [(7, a), (7, b), (3, near_a), (9, near_b), (None, near_a), (None, c), (None, None), (9, near_b)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        (7, 2, 3, False), (7, 2, 7, True), (3, 2, 3, True), (9, 2, 7, False), (None, 2, 3, False), (None, 0, None, True), (None, 0, None, True), (9, 2, 7, False),
+    ]))
+
+
+def test_links_of_a_component_of_many_blocks(spark, monkeypatch):
+    """Small blocks, so that one component is counted in many pairs of them, and in many steps."""
+    monkeypatch.setattr(embeddings, "BLOCK", 16)
+    monkeypatch.setattr(embeddings, "LARGEST_BLOCK", 40)
+    turns = np.linspace(0, np.pi, 900)
+    rows = [(i, [float(np.cos(x)), float(np.sin(x))]) for i, x in enumerate(turns)]
+    unit = np.array([v for _, v in rows])
+    expected = {i: (int(n) - 1, 0) for i, n in enumerate((unit @ unit.T >= 0.95).sum(axis=1))}
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), window=64)
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == expected
+
+
 def test_pairs_in_a_crowded_cone_are_found(spark):
     """Pairs at a cosine of about 0.96 among vectors that all point much the same way."""
     rng = np.random.default_rng(8)
