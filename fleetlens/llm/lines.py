@@ -46,11 +46,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, least_words: int = LEA
     bare = lambda line: F.trim(F.when(line.endswith("\n"), F.left(line, F.length(line) - 1)).otherwise(line))
     described = lambda line: F.struct(F.xxhash64(bare(line)).alias("h"), F.regexp_count(line, F.lit(r"[\p{L}\p{N}]+")).alias("words"))
     rows = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(cut(), described).alias("lines"))
-    run = lambda i: F.slice("lines", i + 1, F.lit(window))
-    words = lambda i: sum((F.get("lines", i + k).words for k in range(window)), F.lit(0))
-    key = lambda i: F.struct(i.alias("line"), F.xxhash64(run(i)).alias("h"), F.hash(run(i)).alias("h2"))
-    starts = F.filter(F.sequence(F.lit(0), F.size("lines") - window), lambda i: words(i) >= least_words)
-    windows = settle(rows.where(F.size("lines") >= window).select("doc_id", "text_hash", F.inline(F.transform(starts, key))))
+    run = lambda i, field: [F.get("lines", i + k)[field] for k in range(window)]
+    words = lambda i: sum(run(i, "words"), F.lit(0))
+    key = lambda i: F.struct(i.alias("line"), F.xxhash64(*run(i, "h")).alias("h"), F.hash(*run(i, "h")).alias("h2"))
+    # A window that runs past the last line has null words.  No filter on "lines" here: it would cut each text twice.
+    starts = F.filter(F.sequence(F.lit(0), F.greatest(F.size("lines") - window, F.lit(0))), lambda i: words(i) >= least_words)
+    windows = settle(rows.select("doc_id", "text_hash", F.inline(F.transform(starts, key))))
     first = windows.groupBy("h", "h2").agg(F.min(F.struct("doc_id", "text_hash", "line")).alias("first"), F.count("*").alias("n"))
     repeated = settle(first.where("n > 1").drop("n"))
     later = windows.join(repeated, ["h", "h2"]).where(F.struct("doc_id", "text_hash", "line") > F.col("first")).select("doc_id", "text_hash", "line").distinct()
