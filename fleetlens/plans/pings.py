@@ -340,18 +340,26 @@ def signal_window(
     """Every taxi's seconds from ``start`` up to ``end``; ``signal`` is 1 where a ping fell.
 
     The grid has taxis times seconds rows, whatever the device clocks say.  It is
-    exported as CSV with a header, with blanks in taxi ids kept.
+    exported as gzipped CSV with a header, with blanks in taxi ids kept.
     """
-    seconds = _pings(spark, folder, fields=("taxi", "timestampUTC")).select(
-        "taxi", F.date_trunc("second", "timestampUTC").alias("second")
-    ).distinct()
-    first, last = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp") - F.expr("INTERVAL 1 SECOND")
-    spans = seconds.select("taxi").distinct().select("taxi", first.alias("a"), last.alias("b"))
-    grid = span_grid(spans, ["taxi"], "a", "b", "second", step="second", chunk="hour")
-    result = grid.join(seconds.withColumn("signal", F.lit(1)), ["taxi", "second"], "left").select(
-        "taxi", "second", F.col("signal").cast("int").alias("signal")
+    a_second = F.expr("INTERVAL 1 SECOND")
+    first, last = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp") - a_second
+    second = F.date_trunc("second", "timestampUTC")
+    # Pings outside the window count for their taxi, under no minute.
+    seen = _pings(spark, folder, fields=("taxi", "timestampUTC")).select(
+        "taxi", F.when(second.between(first, last), second).alias("second")
+    ).groupBy("taxi", F.date_trunc("minute", "second").alias("minute")).agg(F.collect_set("second").alias("seen"))
+    spans = seen.select("taxi").distinct().select(
+        "taxi", F.date_trunc("minute", first).alias("a"), F.date_trunc("minute", last).alias("b")
+    )
+    # A minute becomes sixty rows only behind the join, so its tasks must not be merged for their small input.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    minutes = span_grid(spans, ["taxi"], "a", "b", "minute", step="minute", chunk="hour").repartition(tasks, "taxi", "minute")
+    seconds = F.sequence(F.greatest("minute", first), F.least(F.col("minute") + F.expr("INTERVAL 59 SECONDS"), last), a_second)
+    result = minutes.join(seen, ["taxi", "minute"], "left").select("taxi", "seen", F.explode(seconds).alias("second")).select(
+        "taxi", "second", F.when(F.array_contains("seen", F.col("second")), 1).alias("signal")
     )
     out = csv_dir or f"{run_dir(spark, 'signal_window')}/csv"
     blanks = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    result.write.mode("overwrite").options(**blanks).csv(out)
+    result.write.mode("overwrite").options(**blanks, compression="gzip").csv(out)
     return spark.read.schema("taxi string, second timestamp, signal int").options(**blanks).csv(out)
