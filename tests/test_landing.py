@@ -1,5 +1,6 @@
 """Landed dump documents: the line reader, the whole-document reader and malformed input."""
 
+import gzip
 import json
 
 import pytest
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.flatten import kept_pings
 from fleetlens.plans import landing, pings
+from fleetlens.schemas import envelope_table_schema
+from fleetlens.sources import dumps
 from fleetlens.sources.dumps import land_dumps, read_dump_documents, read_landed_dumps
 from fleetlens.sources.tables import read_envelopes
 
@@ -100,3 +103,15 @@ def test_whole_document_reader_numbers_feed_envelopes_by_position(spark, tmp_pat
     assert [(r["envelope_id"], r["item_pos"], r["taxi"]) for r in got] == [(1, 0, "t1")]
     envelopes, _ = read_dump_documents(spark, str(tmp_path / "feed"))
     assert kept_pings(envelopes).count() == 1
+
+
+@pytest.mark.parametrize("compression", [None, "gzip"])
+def test_documents_hold_envelopes_in_order_across_stretches(spark, tmp_path, monkeypatch, compression):
+    monkeypatch.setattr(dumps, "ENVELOPES_PER_STRETCH", 3)
+    ids = {"2026-03-02T07:10:00.000Z": [None, 0, 1, 2, 2, 3, 9, 11, 11], "2026-03-02T07:20:00.000Z": [4], "2026-03-02T07:30:00.000Z": [5, 5]}
+    rows = [(i, key, "2026-03-02T07:09:59Z", []) for key, numbers in ids.items() for i in reversed(numbers)]
+    land_dumps(spark.createDataFrame(rows, envelope_table_schema()).repartition(4), str(tmp_path / "dumps"), compression)
+    for key, numbers in ids.items():
+        (part,) = (tmp_path / "dumps" / f"file_key={key.replace(':', '-')}").glob("part-*")
+        with (gzip.open if compression else open)(part, "rt") as document:
+            assert [e["envelope_id"] for e in json.load(document)["items"]] == numbers
