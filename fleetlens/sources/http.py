@@ -3,7 +3,7 @@
 ``fleetfeed`` is a Python data source with one input partition per document
 (a dump slot or a registry), so a range of slots is fetched in parallel by the
 executors, each with the caller's API key in a request header.  A document is
-decoded while it arrives, one record at a time: rows are ``(endpoint, line,
+decoded (and unzipped, if it comes gzipped) while it arrives, one record at a time: rows are ``(endpoint, line,
 value)``, no row holds more than one record, and nothing passes through the
 Spark driver.  Dumps come as the lines of a landed document
 (:mod:`fleetlens.sources.dumps`), registries as one JSON record per line.  The
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import codecs
 import datetime as dt
+import gzip
 import http.client
 import json
 import re
@@ -48,6 +49,29 @@ KEY_FORMAT = "%Y-%m-%dT%H:%M:%S.000Z"
 # Bytes read from a response at a time.
 CHUNK = 1 << 20
 
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+# No JSON document begins with these bytes.
+GZIP_START = b"\x1f\x8b"
+
+
+def unzipped(response):
+    """The open ``response`` as it is, or decompressed while it is read if it is gzipped."""
+    start = response.read(len(GZIP_START))
+    whole = _Rest(start, response)
+    return gzip.GzipFile(fileobj=whole) if start == GZIP_START else whole
+
+
+class _Rest:
+    """What is left to read of ``response``, with ``start`` put back in front."""
+
+    def __init__(self, start: bytes, response):
+        self.start, self.response = start, response
+
+    def read(self, size: int | None = None) -> bytes:
+        start, self.start = self.start, b""
+        return start if start and size is not None else start + self.response.read(size)
+
 
 def records(response, name: str | None = None) -> Iterator[dict]:
     """The elements of a JSON array, decoded one at a time from the open ``response``.
@@ -131,12 +155,12 @@ class _FeedReader(DataSourceReader):
 
     def read(self, partition):
         url = f"{self.base}/{partition.path}"
-        headers = {self.header: self.api_key} if self.api_key else {}
+        headers = {"Accept-Encoding": "gzip"} | ({self.header: self.api_key} if self.api_key else {})
         passed_on = 0
         for attempt in range(self.retries + 1):
             try:
                 with urllib.request.urlopen(urllib.request.Request(url, headers=headers), timeout=self.timeout) as response:
-                    for number, line in enumerate(lines_of(response, partition.path)):
+                    for number, line in enumerate(lines_of(unzipped(response), partition.path)):
                         if number == passed_on:  # after a cut, go on behind the lines already passed on
                             yield (partition.path, number, line)
                             passed_on += 1
@@ -218,16 +242,23 @@ def slot_keys(first: str, last: str, spark: SparkSession) -> list[str]:
 
 
 def land_documents(lines: DataFrame, root: str) -> None:
-    """Store fetched dumps (endpoint, line, value) as landed documents, each in place of an earlier copy."""
-    (
-        lines.select(file_key(F.substring("endpoint", len(DUMPS) + 1, 64)).alias("file_key"), "line", "value")
-        .sortWithinPartitions("file_key", "line")
-        .select("file_key", "value")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_key")
-        .text(root)
-    )
+    """Store fetched dumps as landed documents, gzipped, each in place of an earlier copy.
+
+    ``lines`` come as the feed source reads them: each dump is one partition, with its lines in order.
+    """
+    conf = lines.sparkSession.conf
+    before = conf.get(OPEN_WRITERS)
+    conf.set(OPEN_WRITERS, "1")  # the lines go straight to the file; else Spark sorts each dump by its key first
+    try:
+        (
+            lines.select(file_key(F.substring("endpoint", len(DUMPS) + 1, 64)).alias("file_key"), "value")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_key")
+            .text(root, compression="gzip")
+        )
+    finally:
+        conf.set(OPEN_WRITERS, before)
 
 
 def fetch_dump_slots(

@@ -1,5 +1,6 @@
 """The scheduled job over a small feed served from files, and the feed reader's retries."""
 
+import gzip
 import io
 import json
 import urllib.error
@@ -63,6 +64,21 @@ def test_dump_fetched_late_gives_the_facts_of_a_fresh_run(spark, served, tmp_pat
     assert fact_rows(feed_to_facts(spark, feed, DUMP1, DUMP2, initial, work)) == expected
 
 
+def test_dumps_are_taken_gzipped_and_landed_gzipped(spark, served, tmp_path):
+    _, feed = served
+    plain = http.fetch_dump_slots(spark, feed, DUMP1, DUMP2, str(tmp_path / "plain"))
+    zipped = tmp_path / "zipped" / "taxi-positions"
+    zipped.mkdir(parents=True)
+    for key in (DUMP1, DUMP2):
+        (zipped / key).write_bytes(gzip.compress(document(key).encode()))
+    got = http.fetch_dump_slots(spark, f"file://{tmp_path}/zipped", DUMP1, DUMP2, str(tmp_path / "landed"))
+    assert sorted(map(str, got.collect())) == sorted(map(str, plain.collect())) and got.count() == len(ENVELOPES)
+    for key in (DUMP1, DUMP2):
+        (part,) = (tmp_path / "landed" / f"file_key={key.replace(':', '-')}").glob("part-*")
+        landed = json.loads(gzip.decompress(part.read_bytes()))["items"]
+        assert [e["receivedAt"] for e in landed] == [received for _, k, received, _ in ENVELOPES if k == key]
+
+
 def test_stream_fetches_each_slot_once_across_restarts(spark, served, tmp_path):
     tables, feed = served
     initial, work = read_state(spark, tables), str(tmp_path / "work")
