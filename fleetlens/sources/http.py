@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from fleetlens.session import use_utc
-from fleetlens.sources.dumps import CLOSE_LINE, OPEN_LINE, file_key, read_landed_dumps
+from fleetlens.sources.dumps import CLOSE_LINE, OPEN_LINE, file_key, read_landed_dumps, write_documents
 
 # Registry endpoints of the feed, in fetch order.
 REGISTRY_ENDPOINTS = ("taxis", "vehicles", "ads")
@@ -49,8 +49,6 @@ KEY_FORMAT = "%Y-%m-%dT%H:%M:%S.000Z"
 # Bytes read from a response at a time.
 CHUNK = 1 << 20
 
-OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
-
 # No JSON document begins with these bytes.
 GZIP_START = b"\x1f\x8b"
 
@@ -246,19 +244,9 @@ def land_documents(lines: DataFrame, root: str) -> None:
 
     ``lines`` come as the feed source reads them: each dump is one partition, with its lines in order.
     """
-    conf = lines.sparkSession.conf
-    before = conf.get(OPEN_WRITERS)
-    conf.set(OPEN_WRITERS, "1")  # the lines go straight to the file; else Spark sorts each dump by its key first
-    try:
-        (
-            lines.select(file_key(F.substring("endpoint", len(DUMPS) + 1, 64)).alias("file_key"), "value")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_key")
-            .text(root, compression="gzip")
-        )
-    finally:
-        conf.set(OPEN_WRITERS, before)
+    write_documents(
+        lines.select(file_key(F.substring("endpoint", len(DUMPS) + 1, 64)).alias("file_key"), "value"), root, compression="gzip"
+    )
 
 
 def fetch_dump_slots(

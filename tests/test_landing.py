@@ -3,6 +3,7 @@
 import gzip
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,3 +116,16 @@ def test_documents_hold_envelopes_in_order_across_stretches(spark, tmp_path, mon
         (part,) = (tmp_path / "dumps" / f"file_key={key.replace(':', '-')}").glob("part-*")
         with (gzip.open if compression else open)(part, "rt") as document:
             assert [e["envelope_id"] for e in json.load(document)["items"]] == numbers
+
+
+def test_envelopes_travel_in_small_blocks_and_merge_in_order():
+    # Made-up envelopes: two parts of the table share a stretch of ids.
+    bodies = {number: json.dumps({"envelope_id": number, "items": [{"taxi": f"t{number}", "status": "free"}] * 5}) for number in range(400)}
+    blocks = []
+    for part in (range(1, 400, 2), range(0, 400, 2)):
+        rows = [{"file_key": "a", "stretch": 0, "envelope_id": number, "body": bodies[number]} for number in reversed(part)]
+        blocks += dumps._blocks([pa.RecordBatch.from_pylist(rows)])
+    assert [block.num_rows for block in blocks] == [1, 1]
+    assert sum(len(block["bodies"][0].as_py()) for block in blocks) < sum(map(len, bodies.values())) / 5
+    lines = [line for batch in dumps._documents(blocks) for line in batch["value"].to_pylist()]
+    assert json.loads("\n".join(lines))["items"] == [json.loads(body) for body in bodies.values()]
