@@ -152,9 +152,9 @@ def carry_rows(tails: DataFrame, before: DataFrame, dumps: Sequence[str], carry_
                 })
             yield pa.RecordBatch.from_pylist(out, _CARRIED_TYPE)
 
-    active = before.join(tails.select("taxi").distinct(), "taxi", "left_semi")
+    # Taxis without pings give no rows; leaving them out first would read all pings once more.
     return (
-        tails.unionByName(active, allowMissingColumns=True)
+        tails.unionByName(before, allowMissingColumns=True)
         .repartition("taxi")
         .sortWithinPartitions("taxi", "dump_key")
         .mapInArrow(carry, CARRIED_SCHEMA)

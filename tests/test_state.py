@@ -2,6 +2,7 @@
 
 import duckdb
 
+from fleetlens.operators import carry
 from fleetlens.plans import state
 from fleetlens.plans.common_sql import ALL_PINGS_CTE, ARRIVAL_ORDER
 from tests.oracle import assert_same_rows, duck, duck_rows, rows_of
@@ -96,3 +97,14 @@ def test_state_upsert_matches_reference_sql_and_is_idempotent(spark, sf01, tmp_p
 def test_stale_state_matches_reference_sql(spark, sf01):
     df = state.stale_state(spark, sf01)
     assert_same_rows(rows_of(df), duck_rows(sf01, state.STALE_STATE_SQL), df.columns)
+
+
+def test_carrying_rows_reads_the_pings_once(spark, capsys):
+    tail = ("t1", "d1", [(0, 5, "op", "free")])
+    tails = spark.createDataFrame([tail], "taxi string, dump_key string, pings array<struct<__place: bigint, at: bigint, operator: string, status: string>>")
+    before = spark.createDataFrame([("t1", False, [(1, "op", "busy")]), ("t2", True, [(2, "op", "off")])], f"taxi string, silent boolean, rows {carry.ROWS}")
+    carried = carry.carry_rows(tails.where("dump_key != 'never'"), before, ["d1"])
+    capsys.readouterr()
+    carried.explain()
+    assert capsys.readouterr().out.count("= never)") == 1
+    assert [(r["taxi"], r["seen"], r["last_status"]) for r in carried.collect()] == [("t1", [1], "busy")]
