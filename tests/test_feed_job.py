@@ -7,10 +7,12 @@ import urllib.error
 import urllib.request
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fleetlens.plans import activity, state
 from fleetlens.plans.feed_job import feed_to_facts
 from fleetlens.sources import http
+from fleetlens.sources.dumps import OPEN_WRITERS
 from fleetlens.sources.tables import read_state
 from fleetlens.streaming.jobs import feed_stream
 from tests.golden import DUMP1, DUMP2, ENVELOPES, write_tables
@@ -127,3 +129,18 @@ def test_reader_sends_the_key_and_retries_only_what_may_pass(monkeypatch, code,
     else:
         assert list(reader.read(part)) == [("taxis", 0, "{}")]
     assert seen == ["k"] * tries
+
+
+def test_fetched_lines_are_written_without_a_sort(spark, served, tmp_path, monkeypatch):
+    _, feed = served
+    allowed, write = [], DataFrameWriter.text
+
+    def text(writer, *args, **options):
+        allowed.append(int(spark.conf.get(OPEN_WRITERS)))
+        write(writer, *args, **options)
+
+    before = spark.conf.get(OPEN_WRITERS)
+    monkeypatch.setattr(DataFrameWriter, "text", text)
+    http.fetch_dump_slots(spark, feed, DUMP1, DUMP2, str(tmp_path / "dumps"))
+    # Spark sorts the rest of a task's lines as soon as it has this many files open.
+    assert allowed and min(allowed) > 2 and spark.conf.get(OPEN_WRITERS) == before
