@@ -11,6 +11,10 @@ that no stored row repeats.  The work is therefore done in three steps:
    dump starts from and leaves;
 3. :func:`sequence_dumps` then sequences the pings of all dumps at once.
 
+All steps read the pings as :func:`first_of_dumps` keeps them: brought together
+by dump and taxi once, so that none of the steps shuffles them again.  A task
+holds whole taxis, each with the pings of one dump.
+
 Stored rows are kept per taxi as one array, ordered by device time and
 operator, with at most one row per operator.
 """
@@ -21,11 +25,11 @@ import sys
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Window, functions as F
 
-from fleetlens.operators.ordered import PLACE, in_order, ordered_scan
-from fleetlens.operators.sequence import DEFAULT_FIRST_GAP_US, ROW_COLUMNS, arrival_order, batch_rows, first_received
+from fleetlens.operators.ordered import PLACE
+from fleetlens.operators.sequence import DEFAULT_FIRST_GAP_US, ROW_COLUMNS, arrival_order, batch_rows
 from fleetlens.operators.upsert import latest_per_key
 
 # The functions that run on executors travel by value, so executors need no install.
@@ -98,9 +102,23 @@ def settled(by_taxi: DataFrame, carry_status: str = "held") -> DataFrame:
 
 
 def first_of_dumps(pings: DataFrame) -> DataFrame:
-    """The first ping of each (dump, taxi, device time), stored in arrival order within dump and taxi."""
-    kept = first_received(batch_rows(pings), keys=(*DUMP_OF_TAXI, "timestampUTC"))
-    return in_order(kept, DUMP_OF_TAXI, arrival_order())
+    """The first ping of each (dump, taxi, device time), with its place in arrival order within dump and taxi.
+
+    The rows are persisted on disk, which keeps their partitioning; the caller unpersists them.
+    """
+    same_time = Window.partitionBy(*DUMP_OF_TAXI, "timestampUTC").orderBy(*arrival_order())
+    # Not as a rank of 1: Spark would sort all pings by it ahead of the shuffle too, in the few tasks that read the dumps.
+    earlier = F.lag(F.lit(True)).over(same_time)
+    return (
+        batch_rows(pings)
+        .repartition(*DUMP_OF_TAXI)
+        .withColumn("__earlier", earlier)
+        .where(F.col("__earlier").isNull())
+        .drop("__earlier")
+        .sortWithinPartitions(*DUMP_OF_TAXI, *arrival_order())
+        .withColumn(PLACE, F.monotonically_increasing_id())
+        .persist(StorageLevel.DISK_ONLY)
+    )
 
 
 def last_pings(kept: DataFrame, before: DataFrame) -> DataFrame:
@@ -170,13 +188,12 @@ def sequence_dumps(kept: DataFrame, carried: DataFrame, first_gap_us: int = DEFA
     fresh = kept.join(start, DUMP_OF_TAXI, "left").where(
         ~F.coalesce(F.array_contains("seen", F.unix_micros("timestampUTC")), F.lit(False))
     )
-    scanned = ordered_scan(
-        fresh.drop("seen"),
-        keys=DUMP_OF_TAXI,
-        previous={"__prev_status": "status", "__prev_ts": "timestampUTC"},
-        index_col="seq_no",
-        has_previous_col="__has_prev",
-    )
+    arrived = Window.partitionBy(*DUMP_OF_TAXI).orderBy(PLACE)
+    scanned = fresh.withColumns({
+        "__prev_status": F.lag("status").over(arrived),
+        "__prev_ts": F.lag("timestampUTC").over(arrived),
+        "seq_no": F.row_number().over(arrived),
+    }).withColumn("__has_prev", F.col("seq_no") > 1)
     behind_state = F.col("last_at").isNotNull()
     before_it = F.when(F.col("__has_prev"), F.unix_micros("__prev_ts")).otherwise(F.col("last_at"))
     return scanned.select(

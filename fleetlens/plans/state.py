@@ -151,6 +151,7 @@ def _process(
         rows = rollup_of(sequenced, by=["dump_key"]) if output == "facts" else left_out_pings(pings, sequenced, carried)
         rows = rows.where(F.col("dump_key") >= min(keys)).withColumn("slot", _slot())
         _replace_slots(rows, [slot_name(key) for key in keys], f"{work_dir}/{output}")
+    kept.unpersist()
     for key, entry in due.items():
         ledger.dumps[slot_name(key)] = entry | {"pings": key in busy}
     ledger.save()

@@ -1,8 +1,11 @@
 """Carried state, upserts and the dump-by-dump fold against reference SQL."""
 
+import datetime as dt
+
 import duckdb
 
 from fleetlens.operators import carry
+from fleetlens.operators.rollup import activity_rollup
 from fleetlens.plans import state
 from fleetlens.plans.common_sql import ALL_PINGS_CTE, ARRIVAL_ORDER
 from tests.oracle import assert_same_rows, duck, duck_rows, rows_of
@@ -108,3 +111,27 @@ def test_carrying_rows_reads_the_pings_once(spark, capsys):
     carried.explain()
     assert capsys.readouterr().out.count("= never)") == 1
     assert [(r["taxi"], r["seen"], r["last_status"]) for r in carried.collect()] == [("t1", [1], "busy")]
+
+
+def test_sequencing_dumps_shuffles_the_pings_once(spark, capsys):
+    ping = "dump_key string, envelope_id bigint, item_pos int, receivedAt timestamp, taxi string, timestampUTC timestamp, status string, operator string"
+    at = [dt.datetime(2026, 3, 2, 7, 0, second, tzinfo=dt.timezone.utc) for second in range(5)]
+    pings = spark.createDataFrame([
+        ("d1", 1, 0, at[2], "t1", at[1], "free", "op"),  # repeats the stored row
+        ("d1", 2, 0, at[3], "t1", at[2], "busy", "op"),
+        ("d1", 3, 0, at[4], "t1", at[2], "off", "op"),  # a later copy
+        ("d1", 3, 1, at[4], "t1", at[4], "off", "op"),
+    ], ping)
+    kept = carry.first_of_dumps(pings)
+    assert kept.count() == 3
+    seen = int(at[1].timestamp()) * 1_000_000
+    carried = spark.createDataFrame([("t1", "d1", [seen], seen, "free", [])], carry.CARRIED_SCHEMA)
+    rollup = activity_rollup(carry.sequence_dumps(kept, carried), by=["dump_key"])
+    capsys.readouterr()
+    rollup.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ENSURE_REQUIREMENTS") == 1  # the carried rows; the pings stay where they are
+    assert "WindowGroupLimit" not in plan  # sorts all pings ahead of the shuffle
+    rows = {(r["status"], r["ping_count"], r["gap_sum_us"]) for r in rollup.collect()}
+    kept.unpersist()
+    assert rows == {("free", 1, 1_000_000), ("busy", 1, 2_000_000)}
