@@ -48,13 +48,19 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, least_words: int = LEA
     rows = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(cut(), described).alias("lines"))
     run = lambda i, field: [F.get("lines", i + k)[field] for k in range(window)]
     words = lambda i: sum(run(i, "words"), F.lit(0))
-    key = lambda i: F.struct(i.alias("line"), F.xxhash64(*run(i, "h")).alias("h"), F.hash(*run(i, "h")).alias("h2"))
     # A window that runs past the last line has null words.  No filter on "lines" here: it would cut each text twice.
     starts = F.filter(F.sequence(F.lit(0), F.greatest(F.size("lines") - window, F.lit(0))), lambda i: words(i) >= least_words)
-    windows = settle(rows.select("doc_id", "text_hash", F.inline(F.transform(starts, key))))
-    first = windows.groupBy("h", "h2").agg(F.min(F.struct("doc_id", "text_hash", "line")).alias("first"), F.count("*").alias("n"))
-    repeated = settle(first.where("n > 1").drop("n"))
-    later = windows.join(repeated, ["h", "h2"]).where(F.struct("doc_id", "text_hash", "line") > F.col("first")).select("doc_id", "text_hash", "line").distinct()
+    # Stored as three arrays of numbers per text, which take less room than a row per window.
+    by_text = settle(rows.withColumn("line", starts).select(
+        "doc_id", "text_hash", "line",
+        F.transform("line", lambda i: F.xxhash64(*run(i, "h"))).alias("h"), F.transform("line", lambda i: F.hash(*run(i, "h"))).alias("h2"),
+    ))
+    windows = by_text.select("doc_id", "text_hash", F.inline(F.arrays_zip("line", "h", "h2")))
+    # Most windows occur once.  Counting takes only their hashes; places are compared for the others.
+    often = windows.groupBy("h", "h2").count().where("count > 1")
+    repeated = settle(windows.join(often, ["h", "h2"], "left_semi"))
+    first = repeated.groupBy("h", "h2").agg(F.min(F.struct("doc_id", "text_hash", "line")).alias("first"))
+    later = repeated.join(first, ["h", "h2"]).where(F.struct("doc_id", "text_hash", "line") > F.col("first")).select("doc_id", "text_hash", "line").distinct()
 
     in_order = Window.partitionBy("doc_id", "text_hash").orderBy("line")
     apart = F.coalesce(F.col("line") > F.lag("line").over(in_order) + window, F.lit(True))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from fleetlens.llm import embeddings
+from fleetlens.llm import embeddings, lines as passages
 from fleetlens.llm.components import components, local_links
 from fleetlens.llm.embeddings import near_vectors
 from fleetlens.llm.exact import drop_exact_copies, exact_groups, follow_arrivals, log_arrivals
@@ -208,6 +208,16 @@ def test_repeated_passages_match_brute_force(spark, least_words):
     assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in got.collect()} == lines_expected(texts, least_words)
 
 
+def test_passages_that_occur_once_are_stored_by_text_only(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(passages, "settle", lambda df: stored.append(df.checkpoint()) or stored[-1])
+    own = lambda i: "".join(f"text {i} says in line {k} what no other says\n" for k in range(20))
+    shared = "all three begin like this word for word\nand go on like this for a while\nand end like this at last\n"
+    docs = table(spark, [(i, shared + own(i)) for i in range(3)])
+    spans = {r.doc_id: [tuple(x) for x in r.spans] for r in passages.repeated_spans(docs).collect()}
+    assert spans == {1: [(0, 3)], 2: [(0, 3)]} and [df.count() for df in stored] == [3, 3]
+
+
 def test_passages_that_start_within_a_line_go(spark):
     passage = "the harbour was closed for the winter, the boats lay on the shingle. Nobody had painted them since the war, and the ropes had gone green."
     docs = table(spark, [
